@@ -39,7 +39,9 @@ def _col(c: Column | str) -> Column:
 def percent_decode(text: Column | str) -> Column:
     """Percent-decode as UTF-8, keeping the raw text where decoding fails."""
     t = _col(text)
-    return F.coalesce(F.try_url_decode(t), t)
+    decoded = F.try_url_decode(t)
+    # Escapes that do not form valid UTF-8 decode to U+FFFD; keep the raw text then.
+    return F.when(decoded.contains("\ufffd"), t).otherwise(F.coalesce(decoded, t))
 
 
 def raw_log_domain(url: Column | str) -> Column:
