@@ -10,6 +10,7 @@ load the vocabulary and label mapping together with the weights.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -60,15 +61,15 @@ class TrainedSegments:
     predictions: DataFrame
 
 
-def predict(model: PipelineModel, profiles: DataFrame) -> DataFrame:
-    """``(uid, gender_age)`` predicted from each profile's ``domains``.
+def predict(model: PipelineModel, profiles: DataFrame, keep: Sequence[str] = ("uid",)) -> DataFrame:
+    """``(*keep, gender_age)`` predicted from each row's ``domains``.
 
     Domains outside the training vocabulary are ignored; an empty profile
-    gets the intercept-only prediction.
+    gets the intercept-only prediction.  Works on batch and streaming frames.
     """
-    features = profiles.select("uid", F.coalesce("domains", F.array().cast("array<string>")).alias("domains"))
+    features = profiles.select(*keep, F.coalesce("domains", F.array().cast("array<string>")).alias("domains"))
     scored = model.transform(features.withColumn(LABEL, F.lit(None).cast("string")))
-    return scored.select("uid", F.col("predicted_label").alias(LABEL))
+    return scored.select(*keep, F.col("predicted_label").alias(LABEL))
 
 
 def train_segment_classifier(profiles: DataFrame, model_path: str, max_iter: int = MAX_ITER,
