@@ -10,7 +10,7 @@ Three rules are offered:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One domain label: ASCII letters, digits, '-', '%' and Russian letters except ё/Ё.
@@ -39,24 +39,63 @@ def _col(c: Column | str) -> Column:
 def percent_decode(text: Column | str) -> Column:
     """Percent-decode as UTF-8, keeping the raw text where decoding fails."""
     t = _col(text)
-    decoded = F.try_url_decode(t)
+    return _keep_raw_on_failure(t, F.try_url_decode(t))
+
+
+def _keep_raw_on_failure(raw: Column, decoded: Column) -> Column:
     # Escapes that do not form valid UTF-8 decode to U+FFFD; keep the raw text then.
-    return F.when(decoded.contains("\ufffd"), t).otherwise(F.coalesce(decoded, t))
+    return F.when(decoded.contains("\ufffd"), raw).otherwise(F.coalesce(decoded, raw))
+
+
+def _prepared(url: Column) -> Column:
+    return F.concat(F.replace(url, F.lit("%2F"), F.lit("/")), F.lit("/"))
+
+
+def matched_log_domain(url: Column | str) -> Column:
+    """The grammar's domain match, undecoded; '' when the URL does not match."""
+    return F.regexp_extract(_prepared(_col(url)), LOG_DOMAIN_PATTERN, 1)
 
 
 def raw_log_domain(url: Column | str) -> Column:
     """The domain as matched by the grammar, undecoded; null when no match."""
-    prepared = F.concat(F.replace(_col(url), F.lit("%2F"), F.lit("/")), F.lit("/"))
-    found = F.regexp_extract(prepared, LOG_DOMAIN_PATTERN, 1)
-    return F.when(found != "", found)
+    return F.nullif(matched_log_domain(url), F.lit(""))
 
 
 def log_domain(url: Column | str) -> Column:
     """The decoded domain of a URL by the project's grammar; null when the URL
-    is null or does not match (ports, credentials, '?' after the host, ...)."""
+    is null or does not match (ports, credentials, '?' after the host, ...).
+
+    One expression for use inside higher-order functions; on a plain column
+    :func:`with_log_domain` evaluates the pattern once per row.
+    """
     return percent_decode(raw_log_domain(url))
 
 
+def with_log_domain(df: DataFrame, url: str, out: str = "domain", keep_unmatched: bool = True) -> DataFrame:
+    """Add the decoded domain of column ``url`` as ``out``.
+
+    The anchored pattern is matched through a generator (``explode`` of its
+    at most one match), which Catalyst cannot inline into pushed-down filters,
+    so the pattern runs once per row; rows without a match get a null domain,
+    or are dropped when ``keep_unmatched`` is false.  Decoding runs in its own
+    projection.
+    """
+    raw, dec = f"_{out}_raw", f"_{out}_dec"
+    found = F.regexp_extract_all(_prepared(F.col(url)), F.lit(LOG_DOMAIN_PATTERN), 1)
+    gen = F.explode_outer(found) if keep_unmatched else F.explode(found)
+    matched = df.select("*", gen.alias(raw))
+    decoded = matched.withColumn(dec, F.try_url_decode(F.col(raw)))
+    return decoded.withColumn(out, _keep_raw_on_failure(F.col(raw), F.col(dec))).drop(raw, dec)
+
+
+def log_domains_of(visits: Column, field: str = "url") -> Column:
+    """Decoded domains of every element of an array of structs with a URL
+    field, in order; null elements where the URL does not match."""
+    raws = F.transform(visits, lambda v: raw_log_domain(v[field]))
+    decoded = F.transform(raws, lambda r: F.try_url_decode(r))
+    return F.zip_with(raws, decoded, _keep_raw_on_failure)
+
+
 def heuristic_domain(url: Column | str) -> Column:
     """The two-step character heuristic; '' when a step finds nothing."""
     run = F.regexp_extract(_col(url), HEURISTIC_RUN, 0)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.plans.visits import domain_profiles
 from cohortlens.session import scratch_path
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import read_table, spread
 
 LABEL = "gender_age"
 MAX_ITER = 10
@@ -105,7 +105,7 @@ def classifier_evaluation(held_out: DataFrame, predictions: DataFrame) -> DataFr
 # --- table-folder wrappers -------------------------------------------------
 
 def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    users = read_table(spark, tables_dir, "user_visits").select("uid", "gender_age", "visits")
+    users = spread(read_table(spark, tables_dir, "user_visits").select("uid", "gender_age", "visits"))
     return domain_profiles(users)
 
 

@@ -22,8 +22,10 @@ from cohortlens.sources.tables import read_table
 
 
 def distinct_documents(corpus: DataFrame) -> DataFrame:
-    """One row per id (copies share their values)."""
-    return corpus.groupBy("id").agg(F.first("lang").alias("lang"), F.first("desc").alias("desc"))
+    """One row per id.  Rows sharing an id are copies, so de-duplicating whole
+    rows is enough; it runs as a hash aggregate whose map side collapses
+    copies, instead of a sort-based ``first()`` over the texts."""
+    return corpus.select("id", "lang", "desc").distinct()
 
 
 # --- cleaning --------------------------------------------------------------
@@ -121,13 +123,25 @@ def hashed_tfidf(whitespace_tokens_df: DataFrame, num_buckets: int = DEFAULT_NUM
 
 
 def dense_feature_export(whitespace_tokens_df: DataFrame, num_buckets: int = DEFAULT_NUM_BUCKETS) -> DataFrame:
-    """``(id, features)``: each document's hashed TF-IDF as a dense array."""
+    """``(id, features)``: each document's hashed TF-IDF as a dense array.
+
+    A document's sparse entries (at most ``num_buckets``) are sorted by bucket
+    and expanded in one pass: each entry contributes the zeros of the gap
+    before it, then its weight, so building a vector is linear in its width.
+    """
     weights = hashed_tfidf(whitespace_tokens_df, num_buckets)
-    sparse = weights.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("bucket", "weight"))).alias("m"))
+    sparse = weights.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("bucket", "weight"))).alias("e"))
+    zero = F.lit(0.0).cast("double")
+
+    def piece(entry, k):
+        start = F.when(k == 0, F.lit(0)).otherwise(F.get(F.col("e"), k - 1)["bucket"] + 1)
+        return F.concat(F.array_repeat(zero, entry["bucket"] - start), F.array(entry["weight"]))
+
+    tail_start = F.coalesce(F.get(F.col("e"), F.size("e") - 1)["bucket"] + 1, F.lit(0))
+    dense = F.concat(F.flatten(F.transform("e", piece)), F.array_repeat(zero, F.lit(num_buckets) - tail_start))
     ids = whitespace_tokens_df.select("id").distinct()
-    dense = F.transform(F.sequence(F.lit(0), F.lit(num_buckets - 1)),
-                        lambda b: F.coalesce(F.element_at(F.col("m"), b), F.lit(0.0)))
-    return ids.join(sparse, "id", "left").select("id", dense.alias("features"))
+    filled = F.coalesce(F.col("features"), F.array_repeat(zero, num_buckets))
+    return ids.join(sparse.select("id", dense.alias("features")), "id", "left").select("id", filled.alias("features"))
 
 
 def document_top_terms(weights: DataFrame, k: int = 10) -> DataFrame:
@@ -176,8 +190,7 @@ CORPUS_COLUMNS = ["id", "lang", "desc"]
 def validate_corpus(corpus: DataFrame) -> DataFrame:
     """Distinct documents with ``rows``, ``reason`` and surplus ``copies``;
     every copy after the first is a repeat, whatever the checks say."""
-    collapsed = corpus.groupBy("id").agg(F.first("lang").alias("lang"), F.first("desc").alias("desc"),
-                                         F.count(F.lit(1)).alias("rows"))
+    collapsed = quality.collapse_copies(corpus, CORPUS_COLUMNS)
     reason = quality.first_reason([
         ("null_desc", F.col("desc").isNull()),
         ("blank_desc", is_blank("desc")),

@@ -13,17 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.time import timestamp_from_millis
-from cohortlens.functions.urls import heuristic_domain, log_domain
+from cohortlens.functions.urls import heuristic_domain, log_domains_of
 from cohortlens.operators.relevance import relevance_scores, top_ranked
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import read_table, spread
 
 EMPTY_STRINGS = "array<string>"
 
 
 def _domains_of(visits: Column, mode: str) -> Column:
-    rule = {"host": lambda v: log_domain(v["url"]),
-            "heuristic": lambda v: heuristic_domain(v["url"])}[mode]
-    return F.coalesce(F.transform(visits, rule), F.array().cast(EMPTY_STRINGS))
+    if mode == "host":
+        domains = log_domains_of(visits)
+    elif mode == "heuristic":
+        domains = F.transform(visits, lambda v: heuristic_domain(v["url"]))
+    else:
+        raise ValueError(f"unknown domain mode {mode!r}")
+    return F.coalesce(domains, F.array().cast(EMPTY_STRINGS))
 
 
 def visit_domains(users: DataFrame, mode: str = "host") -> DataFrame:
@@ -128,7 +132,8 @@ def _record_view(users: DataFrame) -> DataFrame:
         (splits > 1).alias("split_user"),
         F.size(F.filter(visits, lambda v: v["url"].isNull())).alias("null_url"),
         F.size(F.filter(visits, lambda v: v["timestamp"].isNull())).alias("null_timestamp"),
-        F.size(F.filter(visits, lambda v: v["url"].isNotNull() & log_domain(v["url"]).isNull())).alias("no_domain"))
+        F.size(F.filter(F.arrays_zip(visits.alias("v"), log_domains_of(visits).alias("d")),
+                        lambda x: x["v"]["url"].isNotNull() & x["d"].isNull())).alias("no_domain"))
 
 
 def visit_validation_report(users: DataFrame) -> DataFrame:
@@ -170,7 +175,7 @@ def visit_quarantine(users: DataFrame) -> DataFrame:
 # --- table-folder wrappers -------------------------------------------------
 
 def _users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "user_visits").select("uid", "gender_age", "visits")
+    return spread(read_table(spark, tables_dir, "user_visits").select("uid", "gender_age", "visits"))
 
 
 def profiles_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

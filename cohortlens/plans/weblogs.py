@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.text import WHITESPACE_CLASS
-from cohortlens.functions.urls import log_domain, url_host
+from cohortlens.functions.urls import url_host, with_log_domain
 from cohortlens.operators.relevance import relevance_scores, top_ranked
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import read_table, spread
 
 DEFAULT_TOP_DOMAINS = 200
 
@@ -46,7 +46,8 @@ def access_log_fields(lines: DataFrame) -> DataFrame:
 def log_domains(fields: DataFrame) -> DataFrame:
     """``(id, ts, domain)`` for rows whose URL matches the domain grammar;
     the domain is percent-decoded before any grouping."""
-    return fields.select("id", "ts", log_domain("url").alias("domain")).where(F.col("domain").isNotNull())
+    matched = with_log_domain(fields.select("id", "ts", "url"), "url", keep_unmatched=False)
+    return matched.select("id", "ts", "domain")
 
 
 def url_hosts(fields: DataFrame) -> DataFrame:
@@ -149,12 +150,11 @@ def ingest_log_lines(lines: DataFrame) -> DataFrame:
     url = F.get(parts, 2)
     ts = F.get(parts, 1)
     micros = (ts.try_cast("decimal(38,6)") * F.lit(1_000_000)).try_cast("long")
-    typed = lines.select(
+    typed = with_log_domain(lines.select(
         "value",
         parse_long(F.get(parts, 0)).alias("id"),
         url.alias("url"),
-        log_domain(url).alias("domain"),
-        F.when(ts.rlike(TS_PATTERN), micros).alias("micros"))
+        F.when(ts.rlike(TS_PATTERN), micros).alias("micros")), "url")
     reason = (F.when(~F.coalesce(F.col("url").startswith("http"), F.lit(False)), F.lit("no_http_url"))
               .when(F.col("domain").isNull(), F.lit("no_domain"))
               .when(F.col("id").isNull(), F.lit("bad_id"))
@@ -209,7 +209,7 @@ def cohort_daily_reach(ingested: DataFrame, members: DataFrame) -> DataFrame:
 # --- table-folder wrappers -------------------------------------------------
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "access_log").select("value")
+    return spread(read_table(spark, tables_dir, "access_log").select("value"))
 
 
 def _members(spark: SparkSession, tables_dir: str) -> DataFrame:

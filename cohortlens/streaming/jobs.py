@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cohortlens.functions.time import timestamp_from_millis, utc_date_of_millis
-from cohortlens.functions.urls import log_domain
+from cohortlens.functions.urls import log_domains_of, with_log_domain
 from cohortlens.plans.classify import predict, train_from_tables
 from cohortlens.session import scratch_path
 from cohortlens.streaming.decode import decoded_visits, quarantined_messages
@@ -36,7 +36,7 @@ TOPIC_TABLE = "visit_messages"
 
 def message_domains(messages: DataFrame) -> DataFrame:
     """Add ``domains``: the non-null domains of the message's own visits."""
-    domains = F.filter(F.transform("visits", lambda v: log_domain(v["url"])), lambda d: d.isNotNull())
+    domains = F.filter(log_domains_of(F.col("visits")), lambda d: d.isNotNull())
     return messages.withColumn("domains", domains)
 
 
@@ -125,11 +125,12 @@ def visit_events_stream(records: DataFrame) -> DataFrame:
     """One row per visit of every decoded message, with its position."""
     messages = decoded_visits(records)
     exploded = messages.select("partition", "offset", "uid", F.posexplode("visits").alias("pos", "v"))
-    return exploded.select(
-        "partition", "offset", F.col("pos").cast("int"), "uid", F.col("v.url").alias("url"),
-        timestamp_from_millis("v.timestamp").alias("visit_time"),
-        utc_date_of_millis("v.timestamp").alias("visit_date"),
-        log_domain("v.url").alias("domain"))
+    flat = exploded.select("partition", "offset", F.col("pos").cast("int"), "uid", F.col("v.url").alias("url"),
+                           F.col("v.timestamp").alias("millis"))
+    return with_log_domain(flat, "url").select(
+        "partition", "offset", "pos", "uid", "url",
+        timestamp_from_millis("millis").alias("visit_time"),
+        utc_date_of_millis("millis").alias("visit_date"), "domain")
 
 
 def start_visit_events(records: DataFrame, path: str, checkpoint: str, **trigger) -> StreamingQuery:
