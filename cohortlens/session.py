@@ -10,14 +10,18 @@ from pyspark.sql import SparkSession
 
 
 def local_session(app_name: str = "cohortlens", cores: int | str = "*",
-                  shuffle_partitions: int = 8) -> SparkSession:
+                  shuffle_partitions: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
     """A single-machine session with adaptive execution and no web UI.
 
     Cluster runs should build their own session through spark-submit; this is
-    for command-line use on one machine and for tests.
+    for command-line use on one machine and for tests.  ``checkpoint_dir``
+    sets ``spark.checkpoint.dir``, which cannot change once the session runs.
     """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -53,9 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at shared storage so that "
             "checkpoints, models and stream state survive executor loss")
     root = tempfile.mkdtemp(prefix="cohortlens-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -11,13 +11,10 @@ DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session("cohortlens-tests", cores=8, shuffle_partitions=8)
+    session = local_session("cohortlens-tests", cores=8, shuffle_partitions=8,
+                            checkpoint_dir=tempfile.mkdtemp(prefix="cohortlens-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     session.conf.set("spark.sql.session.timeZone", "UTC")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="cohortlens-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
     yield session
     session.stop()
 
