@@ -71,16 +71,14 @@ def default_stop_words(language: str = "english") -> list[str]:
 
 def stop_word_removal(tokens: DataFrame, stop_words: Sequence[str] | None = None) -> DataFrame:
     """Drop tokens equal (ignoring case) to a stop word; order and repeats of
-    the rest are kept.  ``n_removed`` counts the dropped tokens."""
-    words = sorted({w.lower() for w in (default_stop_words() if stop_words is None else stop_words)})
-    if words:
-        listed = F.array(*[F.lit(w) for w in words])
-        kept = F.filter("tokens", lambda t: ~F.array_contains(listed, F.lower(t)))
-    else:
-        kept = F.col("tokens")
-    return tokens.select("id", "lang", kept.alias("kept"), F.size("tokens").alias("n_in")) \
-        .select("id", "lang", F.col("kept").alias("tokens"),
-                (F.col("n_in") - F.size("kept")).cast("int").alias("n_removed"))
+    the rest are kept.  ``n_removed`` counts the dropped tokens.  Spark ML's
+    remover checks each token against a hash set of the words."""
+    from pyspark.ml.feature import StopWordsRemover
+    words = default_stop_words() if stop_words is None else list(stop_words)
+    remover = StopWordsRemover(inputCol="tokens", outputCol="kept", stopWords=words, caseSensitive=False)
+    kept = remover.transform(tokens.select("id", "lang", "tokens"))
+    return kept.select("id", "lang", F.col("kept").alias("tokens"),
+                       (F.size("tokens") - F.size("kept")).cast("int").alias("n_removed"))
 
 
 # --- term statistics ---------------------------------------------------------

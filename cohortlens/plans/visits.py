@@ -18,6 +18,7 @@ from cohortlens.operators.relevance import relevance_scores, top_ranked
 from cohortlens.sources.tables import read_table, spread
 
 EMPTY_STRINGS = "array<string>"
+VISITS_TYPE = "array<struct<url:string,timestamp:bigint>>"
 
 
 def _domains_of(visits: Column, mode: str) -> Column:
@@ -44,33 +45,36 @@ def _merged_label() -> Column:
     return F.min("gender_age").alias("gender_age")
 
 
+def _user_records(users: DataFrame) -> DataFrame:
+    """One row per uid with its distinct records ``(gender_age, visits)``.
+
+    Exact repeated records share their uid, so de-duplicating within the
+    uid's group and merging split records happen in the same shuffle."""
+    record = F.struct("gender_age", "visits")
+    return users.groupBy("uid").agg(F.collect_set(record).alias("records"), _merged_label())
+
+
 def domain_profiles(users: DataFrame) -> DataFrame:
     """One row per uid: every non-null visit domain of its records (exact
     repeated records dropped), sorted, plus the user's label."""
-    per_record = visit_domains(users.distinct())
-    kept = F.filter("domains", lambda d: d.isNotNull())
-    merged = per_record.select("uid", "gender_age", kept.alias("domains")).groupBy("uid").agg(
-        _merged_label(), F.flatten(F.collect_list("domains")).alias("domains"))
-    return merged.select("uid", "gender_age", F.array_sort("domains").alias("domains"))
+    merged = _user_records(users)
+    visits = F.flatten(F.transform("records", lambda r: F.coalesce(r["visits"], F.array().cast(VISITS_TYPE))))
+    domains = F.filter(_domains_of(visits, "host"), lambda d: d.isNotNull())
+    return merged.select("uid", "gender_age", F.array_sort(domains).alias("domains"))
 
 
 def user_visit_summary(users: DataFrame) -> DataFrame:
     """Per uid: visits with a URL, distinct domains, first and last visit."""
-    records = users.distinct()
-    visits = F.coalesce(F.col("visits"), F.array().cast("array<struct<url:string,timestamp:bigint>>"))
-    per_record = records.select(
+    merged = _user_records(users)
+    visits = F.flatten(F.transform("records", lambda r: F.coalesce(r["visits"], F.array().cast(VISITS_TYPE))))
+    per_user = merged.select("uid", "gender_age", visits.alias("v"))
+    return per_user.select(
         "uid", "gender_age",
-        F.size(F.filter(visits, lambda v: v["url"].isNotNull())).alias("n"),
-        F.filter(_domains_of(visits, "host"), lambda d: d.isNotNull()).alias("domains"),
-        F.array_min(F.transform(visits, lambda v: v["timestamp"])).alias("t0"),
-        F.array_max(F.transform(visits, lambda v: v["timestamp"])).alias("t1"))
-    merged = per_record.groupBy("uid").agg(
-        _merged_label(), F.sum("n").cast("long").alias("n_visits"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("domains")))).cast("long").alias("n_domains"),
-        F.min("t0").alias("t0"), F.max("t1").alias("t1"))
-    return merged.select("uid", "gender_age", "n_visits", "n_domains",
-                         timestamp_from_millis("t0").alias("first_visit"),
-                         timestamp_from_millis("t1").alias("last_visit"))
+        F.size(F.filter("v", lambda x: x["url"].isNotNull())).cast("long").alias("n_visits"),
+        F.size(F.array_distinct(F.filter(_domains_of(F.col("v"), "host"), lambda d: d.isNotNull())))
+        .cast("long").alias("n_domains"),
+        timestamp_from_millis(F.array_min(F.transform("v", lambda x: x["timestamp"]))).alias("first_visit"),
+        timestamp_from_millis(F.array_max(F.transform("v", lambda x: x["timestamp"]))).alias("last_visit"))
 
 
 def labelled_profiles(profiles: DataFrame) -> DataFrame:
