@@ -91,9 +91,12 @@ def with_log_domain(df: DataFrame, url: str, out: str = "domain", keep_unmatched
 def log_domains_of(visits: Column, field: str = "url") -> Column:
     """Decoded domains of every element of an array of structs with a URL
     field, in order; null elements where the URL does not match."""
-    raws = F.transform(visits, lambda v: raw_log_domain(v[field]))
-    decoded = F.transform(raws, lambda r: F.try_url_decode(r))
-    return F.zip_with(raws, decoded, _keep_raw_on_failure)
+    # Each stage reads the previous array once, so the pattern and the decoder
+    # run once per element (lambdas get no common-subexpression elimination).
+    matches = F.transform(visits, lambda v: matched_log_domain(v[field]))
+    raw = F.transform(matches, lambda m: F.nullif(m, F.lit("")))
+    pairs = F.transform(raw, lambda r: F.struct(r.alias("raw"), F.try_url_decode(r).alias("dec")))
+    return F.transform(pairs, lambda p: _keep_raw_on_failure(p["raw"], p["dec"]))
 
 
 def heuristic_domain(url: Column | str) -> Column:
