@@ -129,17 +129,21 @@ VISIT_CHECKS = ["null_url", "null_timestamp", "no_domain"]
 def _record_view(users: DataFrame) -> DataFrame:
     """Distinct records with their copy count and per-record check values."""
     collapsed = users.groupBy("uid", "gender_age", "visits").agg(F.count(F.lit(1)).alias("rows"))
-    splits = F.count(F.lit(1)).over(Window.partitionBy("uid"))
-    visits = F.coalesce(F.col("visits"), F.array().cast("array<struct<url:string,timestamp:bigint>>"))
+    visits = F.coalesce(F.col("visits"), F.array().cast(VISITS_TYPE))
+    domains = log_domains_of(visits)
     return collapsed.select(
         "uid", "gender_age", "visits", "rows",
-        (splits > 1).alias("split_user"),
         F.size(F.filter(visits, lambda v: v["url"].isNull())).alias("null_url"),
         F.size(F.filter(visits, lambda v: v["timestamp"].isNull())).alias("null_timestamp"),
-        F.size(F.filter(F.arrays_zip(visits.alias("v"), log_domains_of(visits).alias("d")),
+        F.size(F.filter(F.arrays_zip(visits.alias("v"), domains.alias("d")),
                         lambda x: x["v"]["url"].isNotNull() & x["d"].isNull())).alias("no_domain"))
 
 
+def _records_per_uid(view: DataFrame) -> DataFrame:
+    """``(uid, records)``: distinct records per uid, by partial aggregation."""
+    return view.groupBy("uid").agg(F.count(F.lit(1)).alias("records"))
+
+
 def visit_validation_report(users: DataFrame) -> DataFrame:
     """``(check, n)`` for every record and visit check; a record may count
     under several checks."""
@@ -150,17 +154,21 @@ def visit_validation_report(users: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("visits").isNull(), rows).otherwise(0)).alias("null_visits"),
         F.sum(F.when(F.size("visits") == 0, rows).otherwise(0)).alias("empty_visits"),
         F.sum(F.when(F.col("gender_age").isNull(), rows).otherwise(0)).alias("null_label"),
-        F.count_if(F.col("split_user")).alias("split_user"),
         *[F.sum(F.col(c) * rows).alias(c) for c in VISIT_CHECKS])
+    split = _records_per_uid(view).agg(
+        F.sum(F.when(F.col("records") > 1, F.col("records")).otherwise(0)).alias("split_user"))
+    totals = agg.withColumn("split_user", split.scalar())
     stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("check"), F.coalesce(F.col(c), F.lit(0)).cast("long").alias("n"))
                                   for c in RECORD_CHECKS + VISIT_CHECKS]))
-    return agg.select(stacked.alias("s")).select("s.check", "s.n")
+    return totals.select(stacked.alias("s")).select("s.check", "s.n")
 
 
 def visit_quarantine(users: DataFrame) -> DataFrame:
     """Records failing a record check: one row per distinct record and check,
     with the number of ``copies`` it stands for."""
     view = _record_view(users)
+    split_uids = _records_per_uid(view).where(F.col("records") > 1).select("uid", F.lit(True).alias("split_user"))
+    view = view.join(split_uids, "uid", "left").withColumn("split_user", F.coalesce("split_user", F.lit(False)))
     rows = F.col("rows")
     checks = [("repeated_row", rows > 1, rows - 1),
               ("null_visits", F.col("visits").isNull(), rows),

@@ -180,7 +180,9 @@ def write_log_ingest(lines: DataFrame, hits_path: str, quarantine_path: str) ->
     try:
         (tagged.where(F.col("reason").isNull())
          .select("id", "event_time", "event_date", "url", "domain")
-         .repartition("event_date")
+         # Adaptive rebalancing groups rows by day for few files per day, and
+         # splits a day that holds a large share of the lines.
+         .hint("rebalance", "event_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date").parquet(hits_path))
         (tagged.where(F.col("reason").isNotNull()).select(F.col("value").alias("line"), "reason")
