@@ -95,7 +95,7 @@ def similar_documents_job(spark: SparkSession, args) -> None:
     from cohortlens.plans.recommend import similar_documents
     ranks = _ints(args.ranks)
     result = similar_documents(_corpus(spark, args), _requests(spark, args), args.features, (ranks[0], ranks[1]),
-                               args.lang)
+                               args.lang, args.anchor)
     result.write.mode("overwrite").parquet(args.out)
 
 
@@ -175,9 +175,19 @@ def _await(query, args) -> None:
 def score_stream_job(spark: SparkSession, args) -> None:
     from pyspark.ml import PipelineModel
 
-    from cohortlens.streaming.jobs import start_segment_predictions
-    query = start_segment_predictions(_topic(spark, args), PipelineModel.load(args.model), args.out, args.checkpoint,
-                                      available_now=args.available_now, interval=args.interval)
+    from cohortlens.streaming.jobs import start_segment_predictions, start_segment_publisher
+    from cohortlens.streaming.topic import kafka_sink_options
+    model = PipelineModel.load(args.model)
+    if args.publish == "folder":
+        query = start_segment_predictions(_topic(spark, args), model, args.out, args.checkpoint,
+                                          available_now=args.available_now, interval=args.interval)
+    elif args.publish == "kafka":
+        query = start_segment_publisher(_topic(spark, args), model, args.checkpoint, "kafka",
+                                        kafka_sink_options(args.kafka_servers, args.out),
+                                        available_now=args.available_now, interval=args.interval)
+    else:
+        query = start_segment_publisher(_topic(spark, args), model, args.checkpoint, "console",
+                                        available_now=args.available_now, interval=args.interval)
     _await(query, args)
 
 
@@ -232,6 +242,7 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--features", choices=["corpus_idf", "language_idf", "hashed"], default="corpus_idf")
     p.add_argument("--ranks", default="1,10")
     p.add_argument("--lang", default=None)
+    p.add_argument("--anchor", type=int, default=None, help="restrict the corpus to this document's language")
 
     p = job("recommendation-lists", recommendation_lists_job, "one JSON object of id lists per request")
     for name in ("--corpus", "--requests", "--out"):
@@ -285,6 +296,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     p = job("score-stream", score_stream_job, "predict the segment of every message on the stream")
     p.add_argument("--model", required=True)
+    p.add_argument("--publish", choices=["folder", "kafka", "console"], default="folder",
+                   help="where predictions go: --out is a folder, or the output topic for kafka")
     p.add_argument("--interval", default="10 seconds")
     stream_args(p)
 

@@ -77,12 +77,21 @@ def cohort_flags(fields: DataFrame, members: DataFrame) -> DataFrame:
 
 # --- relevance --------------------------------------------------------------
 
-def domain_relevance(hits: DataFrame, members: DataFrame, k: int = DEFAULT_TOP_DOMAINS) -> DataFrame:
+def domain_relevance(hits: DataFrame, members: DataFrame, k: int = DEFAULT_TOP_DOMAINS,
+                     weight: str | None = None, cohort: DataFrame | None = None) -> DataFrame:
     """Top ``k`` domains by a^2 / (n * T): n hits, a cohort hits, T all cohort hits.
 
     Hits are first counted per ``(domain, id)``, so the cohort join sees one
-    row per visitor and domain rather than one per line.
+    row per visitor and domain rather than one per line.  ``weight="id"``
+    gives the formula as first written (``a`` sums user ids); it needs the raw
+    ``cohort`` arrays, whose repeated elements count again.
     """
+    if weight == "id":
+        if cohort is None:
+            raise ValueError('weight="id" needs the raw cohort arrays')
+        return domain_relevance_id_weight(hits, cohort, k)
+    if weight is not None:
+        raise ValueError(f"unknown weight {weight!r}")
     per_user = hits.groupBy("domain", "id").agg(F.count(F.lit(1)).alias("n"))
     flagged = per_user.join(members.withColumn("member", F.lit(True)), "id", "left")
     per_domain = flagged.groupBy("domain").agg(

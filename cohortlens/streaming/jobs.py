@@ -107,6 +107,19 @@ def start_segment_predictions(records: DataFrame, model: PipelineModel, path: st
                            available_now=available_now, interval=interval)
 
 
+def start_segment_publisher(records: DataFrame, model: PipelineModel, checkpoint: str, sink: str = "console",
+                            options: dict[str, str] | None = None, available_now: bool = False,
+                            interval: str | None = SCORING_INTERVAL) -> StreamingQuery:
+    """Publish predictions as ``(key, value)`` records to a console or Kafka sink
+    (``options`` from :func:`cohortlens.streaming.topic.kafka_sink_options`)."""
+    scored = segment_predictions_stream(records, model)
+    out = scored.select(F.col("uid").alias("key"), "value")
+    writer = out.writeStream.format(sink).option("checkpointLocation", checkpoint).outputMode("append")
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
+    return _trigger(writer, available_now, interval).start()
+
+
 def user_profiles_stream(records: DataFrame) -> DataFrame:
     """Running bag of domains and message count per uid (update mode)."""
     messages = message_domains(decoded_visits(records))

@@ -116,3 +116,10 @@ def test_approximate_reach_within_bound(spark, sf001):
     approx = dict(W.approx_domain_reach(hits).collect())
     assert set(exact) == set(approx)
     assert all(abs(approx[k] - v) <= max(0.05 * v, 2) for k, v in exact.items())
+
+
+def test_relevance_weight_option(spark, sf001):
+    hits = W.log_domains_from_tables(spark, sf001)
+    cohort = spark.read.parquet(f"{sf001}/cohort.parquet")
+    by_option = W.domain_relevance(hits, W.cohort_members(cohort), weight="id", cohort=cohort).collect()
+    assert by_option == W.domain_relevance_id_weight(hits, cohort).collect()
