@@ -194,8 +194,11 @@ def write_log_ingest(lines: DataFrame, hits_path: str, quarantine_path: str) ->
          .hint("rebalance", "event_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date").parquet(hits_path))
+        # Partitioned by reason and replaced per partition like the hits, so a
+        # re-run over the same lines does not duplicate the quarantine either.
         (tagged.where(F.col("reason").isNotNull()).select(F.col("value").alias("line"), "reason")
-         .write.mode("overwrite").parquet(quarantine_path))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("reason").parquet(quarantine_path))
     finally:
         tagged.unpersist()
 

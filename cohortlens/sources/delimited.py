@@ -24,7 +24,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str)
     )
 
 
-def write_delimited(df: DataFrame, path: str, sep: str, mode: str = "overwrite") -> None:
+def write_delimited(df: DataFrame, path: str, sep: str, mode: str = "errorifexists") -> None:
     (
         df.write.mode(mode)
         .option("sep", sep)
@@ -45,9 +45,9 @@ def read_films_psv(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, FILMS_SCHEMA, "|")
 
 
-def write_ratings_tsv(ratings: DataFrame, path: str) -> None:
-    write_delimited(ratings.select(*RATINGS_SCHEMA.fieldNames()), path, "\t")
+def write_ratings_tsv(ratings: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    write_delimited(ratings.select(*RATINGS_SCHEMA.fieldNames()), path, "\t", mode)
 
 
-def write_films_psv(films: DataFrame, path: str) -> None:
-    write_delimited(films.select(*FILMS_SCHEMA.fieldNames()), path, "|")
+def write_films_psv(films: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    write_delimited(films.select(*FILMS_SCHEMA.fieldNames()), path, "|", mode)
