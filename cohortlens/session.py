@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app_name: str = "cohortlens", cores: int | str = "*",
@@ -64,3 +64,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where one intermediate table feeds several branches of a plan: every
+    branch then reads the stored rows instead of recomputing them, and the
+    lineage is cut, so a lost executor does not trigger the upstream work again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
