@@ -99,7 +99,9 @@ def tfidf_weights(whitespace_tokens_df: DataFrame) -> DataFrame:
     """``(id, term, tf, idf, weight)`` with idf = ln((N + 1) / (df + 1)) over
     the whole corpus."""
     tf = term_counts(whitespace_tokens_df)
-    n_docs = whitespace_tokens_df.select("id").distinct().agg(F.count(F.lit(1))).scalar()
+    # Every document here has at least one token, so N can come from the
+    # term counts and the tokens are not read again.
+    n_docs = tf.select("id").distinct().agg(F.count(F.lit(1))).scalar()
     idf = document_frequency(tf, "term").withColumn("idf", smoothed_idf(n_docs, F.col("df")))
     joined = tf.join(idf, "term")
     return joined.select("id", "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("weight"))
@@ -115,7 +117,7 @@ def hashed_term_counts(whitespace_tokens_df: DataFrame, num_buckets: int = DEFAU
 def hashed_tfidf(whitespace_tokens_df: DataFrame, num_buckets: int = DEFAULT_NUM_BUCKETS) -> DataFrame:
     """``(id, bucket, weight)`` with bucket counts weighted by bucket idf."""
     counts = hashed_term_counts(whitespace_tokens_df, num_buckets)
-    n_docs = whitespace_tokens_df.select("id").distinct().agg(F.count(F.lit(1))).scalar()
+    n_docs = counts.select("id").distinct().agg(F.count(F.lit(1))).scalar()
     idf = document_frequency(counts, "bucket").withColumn("idf", smoothed_idf(n_docs, F.col("df")))
     return counts.join(idf, "bucket").select("id", "bucket", (F.col("n") * F.col("idf")).alias("weight"))
 
@@ -137,9 +139,8 @@ def dense_feature_export(whitespace_tokens_df: DataFrame, num_buckets: int = DEF
 
     tail_start = F.coalesce(F.get(F.col("e"), F.size("e") - 1)["bucket"] + 1, F.lit(0))
     dense = F.concat(F.flatten(F.transform("e", piece)), F.array_repeat(zero, F.lit(num_buckets) - tail_start))
-    ids = whitespace_tokens_df.select("id").distinct()
-    filled = F.coalesce(F.col("features"), F.array_repeat(zero, num_buckets))
-    return ids.join(sparse.select("id", dense.alias("features")), "id", "left").select("id", filled.alias("features"))
+    # Every document has at least one token, hence at least one bucket entry.
+    return sparse.select("id", dense.alias("features"))
 
 
 def document_top_terms(weights: DataFrame, k: int = 10) -> DataFrame:
