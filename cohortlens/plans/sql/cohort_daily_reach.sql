@@ -12,7 +12,7 @@ WITH parts AS (
                '^https?(?::|%3A)//(?:www\.)?([A-Za-z0-9%а-яА-Я-]+(?:\.[A-Za-z0-9%а-яА-Я-]+)+)\.?/', 1), '') AS raw
     FROM fields
 ), hits AS (
-    SELECT id, ts, url, coalesce(try(url_decode(raw)), raw) AS domain FROM matched WHERE raw IS NOT NULL
+    SELECT id, ts, url, CASE WHEN regexp_matches(raw, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)') THEN raw ELSE coalesce(try(url_decode(raw)), raw) END AS domain FROM matched WHERE raw IS NOT NULL
 ), ingested AS (
     SELECT id, make_timestamp((ts::DECIMAL(38, 6) * 1000000)::BIGINT) AS event_time, url, domain
     FROM hits
