@@ -3,8 +3,11 @@
 The table keeps every distinct ``(rating, unix_epoch_time)`` version of a
 ``(user_id, item_id)`` pair, so merges are idempotent and commutative: applying
 the same batch twice, or batches in any order, gives the same table.  Each
-merge writes a new snapshot folder; readers take the newest complete one (the
-one with a ``_SUCCESS`` marker), so a failed write never corrupts the table.
+merge appends one folder ``snapshot=<n>`` holding only the versions not stored
+before (an anti-join against the table), so a merge writes the size of its
+news rather than the whole table, and re-running a batch writes nothing new.
+Readers take the folders that carry a ``_SUCCESS`` marker, so a failed write
+is never read.
 """
 
 from __future__ import annotations
@@ -31,11 +34,6 @@ def current_ratings(versions: DataFrame) -> DataFrame:
                 F.col("best.unix_epoch_time").alias("unix_epoch_time"), "n_versions")
 
 
-def merge_versions(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
-    new = rating_versions(batch)
-    return new if existing is None else existing.unionByName(new).distinct()
-
-
 class LatestRatingsTable:
     """Snapshot folders ``<path>/snapshot=<n>`` of the versions table."""
 
@@ -49,31 +47,37 @@ class LatestRatingsTable:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(conf), p, jvm
 
-    def latest_snapshot(self) -> int | None:
+    def _complete_snapshots(self) -> list[int]:
         fs, root, jvm = self._fs()
         if not fs.exists(root):
-            return None
+            return []
         done = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
             if name.startswith("snapshot=") and fs.exists(
                     jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 done.append(int(name.split("=", 1)[1]))
-        return max(done) if done else None
+        return sorted(done)
+
+    def latest_snapshot(self) -> int | None:
+        done = self._complete_snapshots()
+        return done[-1] if done else None
 
     def versions(self) -> DataFrame | None:
-        n = self.latest_snapshot()
-        if n is None:
+        done = self._complete_snapshots()
+        if not done:
             return None
-        return self.spark.read.parquet(f"{self.path}/snapshot={n}")
+        return self.spark.read.parquet(*[f"{self.path}/snapshot={n}" for n in done])
 
     def merge(self, batch: DataFrame) -> int:
-        """Upsert a ratings batch; returns the new snapshot number."""
-        n = self.latest_snapshot()
-        merged = merge_versions(self.versions(), batch)
-        target = 0 if n is None else n + 1
-        merged.repartition(*[F.col(k) for k in KEY]).write.mode("errorifexists") \
-            .parquet(f"{self.path}/snapshot={target}")
+        """Upsert a ratings batch; returns the number of the folder written."""
+        existing = self.versions()
+        news = rating_versions(batch)
+        if existing is not None:
+            news = news.join(existing, KEY + VERSION, "left_anti")
+        latest = self.latest_snapshot()
+        target = 0 if latest is None else latest + 1
+        news.write.mode("errorifexists").parquet(f"{self.path}/snapshot={target}")
         return target
 
     def current(self) -> DataFrame:
