@@ -47,17 +47,21 @@ class LatestRatingsTable:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(conf), p, jvm
 
-    def _complete_snapshots(self) -> list[int]:
+    def _snapshots(self) -> list[tuple[int, bool]]:
+        """``(number, complete)`` of every snapshot folder."""
         fs, root, jvm = self._fs()
         if not fs.exists(root):
             return []
-        done = []
+        found = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith("snapshot=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                done.append(int(name.split("=", 1)[1]))
-        return sorted(done)
+            if name.startswith("snapshot="):
+                done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+                found.append((int(name.split("=", 1)[1]), bool(done)))
+        return sorted(found)
+
+    def _complete_snapshots(self) -> list[int]:
+        return [n for n, done in self._snapshots() if done]
 
     def latest_snapshot(self) -> int | None:
         done = self._complete_snapshots()
@@ -75,8 +79,10 @@ class LatestRatingsTable:
         news = rating_versions(batch)
         if existing is not None:
             news = news.join(existing, KEY + VERSION, "left_anti")
-        latest = self.latest_snapshot()
-        target = 0 if latest is None else latest + 1
+        # Numbered past every folder, complete or not: a folder left by a failed
+        # write is never read and never reused.
+        taken = [n for n, _ in self._snapshots()]
+        target = max(taken) + 1 if taken else 0
         news.write.mode("errorifexists").parquet(f"{self.path}/snapshot={target}")
         return target
 

@@ -10,7 +10,7 @@ the film dimension, so hot films cost one partial aggregate per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.time import utc_datetime_text, utc_month_text
@@ -122,7 +122,7 @@ def top_rated_films(ratings: DataFrame, films: DataFrame, k: int = 100, min_coun
     return ranked.select(F.col("rank").cast("int"), "item_id", "item_title", "n_ratings", "mean_rating")
 
 
-def release_year(release_date) -> F.Column:
+def release_year(release_date: Column | str) -> Column:
     """Year of a ``dd-Mon-yyyy`` release date; null for any other form."""
     pattern = "^[0-9]{2}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-([0-9]{4})$"
     col = F.col(release_date) if isinstance(release_date, str) else release_date

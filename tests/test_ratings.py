@@ -120,3 +120,16 @@ def test_delimited_round_trip_keeps_nulls_and_empty_dates(spark, tmp_path):
     back_r, back_f = R.delimited_round_trip(spark, ratings, films, str(tmp_path))
     assert sorted(back_r.collect(), key=str) == sorted(ratings.collect(), key=str)
     assert sorted(map(tuple, back_f.collect())) == [(7, "Seven, The", None), (8, "Пёс | x", None)]
+
+
+def test_failed_merge_folder_is_skipped_and_not_reused(spark, tmp_path):
+    rows = [(1, 7, 3, 100), (1, 7, 4, 200)]
+    ratings, _ = _frames(spark, rows)
+    table = tmp_path / "t"
+    R.latest_user_film_ratings(spark, ratings.limit(1), str(table))
+    # A folder as a write that died before committing would leave it.
+    (table / "snapshot=1").mkdir()
+    (table / "snapshot=1" / "part-00000.parquet").write_bytes(b"not parquet")
+    got = R.latest_user_film_ratings(spark, ratings, str(table))
+    assert {tuple(r) for r in got.collect()} == {(1, 7, 4, 200, 2)}
+    assert (table / "snapshot=2" / "_SUCCESS").exists()
