@@ -102,6 +102,25 @@ def classifier_evaluation(held_out: DataFrame, predictions: DataFrame) -> DataFr
                          F.coalesce("predicted", F.lit(0)).cast("long").alias("predicted"), "correct")
 
 
+def segment_prediction_mix(labelled: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Label shares among labelled users next to the shares the model predicts
+    for unlabelled users: a label whose predicted share drifts far from its
+    labelled share points at a shifted audience or a stale model.
+
+    ``(gender_age, labelled_users, labelled_share, predicted_users, predicted_share)``;
+    shares are null when their side has no users.
+    """
+    known = labelled.groupBy(LABEL).agg(F.count(F.lit(1)).alias("labelled_users"))
+    guessed = predictions.groupBy(LABEL).agg(F.count(F.lit(1)).alias("predicted_users"))
+    mix = known.join(guessed, LABEL, "full")
+    labelled_total = known.agg(F.sum("labelled_users")).scalar()
+    predicted_total = guessed.agg(F.sum("predicted_users")).scalar()
+    lab = F.coalesce(F.col("labelled_users"), F.lit(0)).cast("long")
+    pred = F.coalesce(F.col("predicted_users"), F.lit(0)).cast("long")
+    return mix.select(LABEL, lab.alias("labelled_users"), (lab / labelled_total).alias("labelled_share"),
+                      pred.alias("predicted_users"), (pred / predicted_total).alias("predicted_share"))
+
+
 # --- table-folder wrappers -------------------------------------------------
 
 def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,3 +152,10 @@ def model_round_trip_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
     trained = train_from_tables(spark, tables_dir)
     reloaded = PipelineModel.load(trained.model_path)
     return predict(reloaded, trained.held_out)
+
+
+def segment_prediction_mix_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    trained = train_from_tables(spark, tables_dir)
+    profiles = _profiles(spark, tables_dir)
+    scored = predict(PipelineModel.load(trained.model_path), profiles.where(F.col(LABEL).isNull()))
+    return segment_prediction_mix(profiles.where(F.col(LABEL).isNotNull()), scored)

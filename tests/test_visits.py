@@ -90,3 +90,14 @@ def test_model_round_trip_and_batch_law(spark, trained):
     got = {r.uid: r.gender_age for r in K.predict(reloaded, twin).collect()}
     assert got["twin"] == before[donor.uid]
     assert got["blank"] == got["stranger"]
+
+
+def test_prediction_mix_counts_and_shares(spark, sf001, trained):
+    profiles = V.profiles_from_tables(spark, sf001)
+    unlabelled = profiles.where("gender_age IS NULL")
+    scored = K.predict(PipelineModel.load(trained.model_path), unlabelled)
+    mix = K.segment_prediction_mix(profiles.where("gender_age IS NOT NULL"), scored).collect()
+    assert sum(r.predicted_users for r in mix) == unlabelled.count()
+    assert sum(r.labelled_users for r in mix) == profiles.where("gender_age IS NOT NULL").count()
+    assert abs(sum(r.labelled_share for r in mix) - 1) < 1e-9
+    assert abs(sum(r.predicted_share for r in mix if r.predicted_share is not None) - 1) < 1e-9
