@@ -17,16 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators.similarity import rank_candidates
-
-
-def copy_groups(tokens: DataFrame) -> DataFrame:
-    """``(id, lang, rep)``: ``rep`` is the lowest id with the same language and
-    the same multiset of tokens."""
-    digest = F.sha2(F.array_join(F.array_sort("tokens"), " "), 256)
-    keyed = tokens.select("id", "lang", digest.alias("digest"))
-    reps = keyed.groupBy("lang", "digest").agg(F.min("id").alias("rep"))
-    return keyed.join(reps, ["lang", "digest"]).select("id", "lang", "rep")
+from cohortlens.operators.similarity import lowest_members, rank_candidates
 
 
 def minhash_buckets(vectors: DataFrame, num_hashes: int = 32, band_size: int = 4) -> DataFrame:
@@ -41,16 +32,16 @@ def minhash_buckets(vectors: DataFrame, num_hashes: int = 32, band_size: int = 4
     return mins.select("id", "lang", F.explode(F.array(*bands)).alias("b")).select("id", "lang", "b.band", "b.bucket")
 
 
-def approx_nearest_documents(vectors: DataFrame, tokens: DataFrame, queries: DataFrame, k: int = 10,
+def approx_nearest_documents(vectors: DataFrame, docs: DataFrame, queries: DataFrame, k: int = 10,
                              num_hashes: int = 32, band_size: int = 4) -> DataFrame:
     """``(query_id, id, lang, cosine, rank)`` from LSH candidates, scored exactly.
 
-    ``vectors`` are normalised weights ``(id, lang, term, nw)``; ``tokens`` has
-    ``(id, lang, tokens)`` for every document with a language.  Besides LSH
+    ``vectors`` are normalised weights ``(id, lang, term, nw)``; ``docs`` has
+    ``(id, lang, rep)`` for every document, ``rep`` naming its copy group.  Besides LSH
     candidates, each query's own copies and the lowest ids of its language
     are scored, so a query with few candidates still gets ``k`` rows.
     """
-    groups = copy_groups(tokens)
+    groups = docs.where(F.col("lang").isNotNull()).select("id", "lang", "rep")
     rep_vectors = vectors.join(groups.where(F.col("id") == F.col("rep")).select("id"), "id", "left_semi")
     buckets = minhash_buckets(rep_vectors, num_hashes, band_size)
 
@@ -61,9 +52,7 @@ def approx_nearest_documents(vectors: DataFrame, tokens: DataFrame, queries: Dat
         .select("query_id", "q_rep", "lang", "rep").distinct()
 
     # Lowest ids per copy group and per language bound the expansion.
-    by_id = Window.partitionBy("rep").orderBy("id")
-    members = groups.withColumn("pos", F.row_number().over(by_id)).where(F.col("pos") <= k + 1) \
-        .select("rep", "id")
+    members = lowest_members(groups, k + 1)
     lowest = groups.withColumn("pos", F.row_number().over(Window.partitionBy("lang").orderBy("id"))) \
         .where(F.col("pos") <= k + 1).select("lang", "rep")
     pad_pairs = q.join(lowest, "lang").select("query_id", "q_rep", "lang", "rep")

@@ -66,12 +66,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+def materialized(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared checkpoint folder
+    and read it back from there.
 
     Used where one intermediate table feeds several branches of a plan: every
-    branch then reads the stored rows instead of recomputing them, and the
-    lineage is cut, so a lost executor does not trigger the upstream work again.
+    branch then reads the stored rows (only the columns it needs) instead of
+    recomputing them, and the lineage is cut, so a lost executor does not
+    trigger the upstream work again.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
