@@ -143,10 +143,12 @@ def release_decade_histograms(ratings: DataFrame, films: DataFrame) -> DataFrame
 
 # --- per-row and per-user reports -----------------------------------------
 
-def rating_times_formatted(ratings: DataFrame) -> DataFrame:
-    """Every rating with ``rated_at`` = its epoch time as UTC ``yyyy-MM-dd HH:mm:ss``."""
-    return ratings.select("user_id", "item_id", "rating", "unix_epoch_time",
-                          utc_datetime_text("unix_epoch_time").alias("rated_at"))
+def rating_times_formatted(ratings: DataFrame, session_time_zone: bool = False) -> DataFrame:
+    """Every rating with ``rated_at`` = its epoch time as ``yyyy-MM-dd HH:mm:ss``,
+    in UTC, or in the session time zone when ``session_time_zone`` is set."""
+    text = F.from_unixtime("unix_epoch_time", "yyyy-MM-dd HH:mm:ss") if session_time_zone \
+        else utc_datetime_text("unix_epoch_time")
+    return ratings.select("user_id", "item_id", "rating", "unix_epoch_time", text.alias("rated_at"))
 
 
 def monthly_rating_counts(ratings: DataFrame) -> DataFrame:

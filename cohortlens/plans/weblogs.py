@@ -203,6 +203,20 @@ def write_log_ingest(lines: DataFrame, hits_path: str, quarantine_path: str) ->
         tagged.unpersist()
 
 
+def daily_domain_relevance(ingested: DataFrame, members: DataFrame, k: int = 20) -> DataFrame:
+    """Per day, the ``k`` domains with the highest cohort relevance
+    a^2 / (n * T_day): n the day's hits on the domain, a the cohort's, T_day
+    all cohort hits that day.  Shows whether the cohort's characteristic
+    domains are stable from day to day."""
+    per_user = ingested.groupBy("event_date", "domain", "id").agg(F.count(F.lit(1)).alias("n"))
+    flagged = per_user.join(members.withColumn("member", F.lit(True)), "id", "left")
+    per_domain = flagged.groupBy("event_date", "domain").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("member"), F.col("n")).otherwise(0)).alias("a"))
+    scored = relevance_scores(per_domain, by=["event_date"])
+    return top_ranked(scored, k, [F.col("metric").desc(), F.col("domain").asc()], ["domain", "metric"],
+                      by=["event_date"])
+
+
 def daily_domain_traffic(ingested: DataFrame) -> DataFrame:
     """Hits and distinct users per ``(event_date, domain)``."""
     per_user = ingested.groupBy("event_date", "domain", "id").agg(F.count(F.lit(1)).alias("n"))
@@ -284,3 +298,7 @@ def daily_domain_traffic_from_tables(spark: SparkSession, tables_dir: str) -> Da
 
 def cohort_daily_reach_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort_daily_reach(log_ingest(_lines(spark, tables_dir)), _members(spark, tables_dir))
+
+
+def daily_domain_relevance_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_domain_relevance(log_ingest(_lines(spark, tables_dir)), _members(spark, tables_dir))

@@ -133,3 +133,15 @@ def test_failed_merge_folder_is_skipped_and_not_reused(spark, tmp_path):
     got = R.latest_user_film_ratings(spark, ratings, str(table))
     assert {tuple(r) for r in got.collect()} == {(1, 7, 4, 200, 2)}
     assert (table / "snapshot=2" / "_SUCCESS").exists()
+
+
+def test_session_time_zone_formatting(spark):
+    ratings, _ = _frames(spark, [(1, 7, 3, 0), (1, 7, 3, None)])
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        local = [r.rated_at for r in R.rating_times_formatted(ratings, session_time_zone=True).collect()]
+        utc = [r.rated_at for r in R.rating_times_formatted(ratings).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert local == ["1970-01-01 09:00:00", None]
+    assert utc == ["1970-01-01 00:00:00", None]

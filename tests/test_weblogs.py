@@ -21,6 +21,7 @@ CASES = [
     ("log_ingest", W.log_ingest_from_tables),
     ("daily_domain_traffic", W.daily_domain_traffic_from_tables),
     ("cohort_daily_reach", W.cohort_daily_reach_from_tables),
+    ("daily_domain_relevance", W.daily_domain_relevance_from_tables),
 ]
 
 
