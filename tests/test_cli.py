@@ -77,3 +77,44 @@ def test_train_score_and_stream_jobs(spark, sf001, tmp_path):
               "--out", stream_out, "--checkpoint", str(tmp_path / "ckpt"), "--available-now"])
     published = spark.read.json(stream_out)
     assert published.count() > 0 and "value" in published.columns
+
+
+def test_validation_and_table_jobs(spark, sf001, tmp_path):
+    t = str(tmp_path)
+    cli.main(["--parquet", "validate-ratings", "--ratings", f"{sf001}/ratings.parquet", "--films",
+              f"{sf001}/films.parquet", "--out", f"{t}/clean", "--quarantine", f"{t}/bad", "--report", f"{t}/rep"])
+    report = {r.reason: r.n for r in spark.read.json(f"{t}/rep").collect()}
+    assert sum(report.values()) == spark.read.parquet(f"{sf001}/ratings.parquet").count()
+    assert spark.read.parquet(f"{t}/clean").count() == report["valid"]
+    cli.main(["--parquet", "validate-corpus", "--corpus", f"{sf001}/corpus.parquet", "--out", f"{t}/docs",
+              "--quarantine", f"{t}/bad_docs", "--report", f"{t}/doc_rep"])
+    assert spark.read.parquet(f"{t}/docs").count() == {r.reason: r.n for r in spark.read.json(f"{t}/doc_rep").collect()}["valid"]
+    cli.main(["--parquet", "validate-visits", "--visits", f"{sf001}/user_visits.parquet", "--quarantine",
+              f"{t}/bad_visits", "--report", f"{t}/visit_rep"])
+    assert spark.read.json(f"{t}/visit_rep").count() == 8
+    cli.main(["--parquet", "latest-ratings", "--ratings", f"{sf001}/ratings.parquet", "--table", f"{t}/latest"])
+    cli.main(["--parquet", "latest-ratings", "--ratings", f"{sf001}/ratings.parquet", "--table", f"{t}/latest"])
+    assert spark.read.parquet(f"{t}/latest/snapshot=1").count() == 0
+    cli.main(["--parquet", "visit-domains", "--visits", f"{sf001}/user_visits.parquet", "--out", f"{t}/vd",
+              "--mode", "heuristic"])
+    assert spark.read.json(f"{t}/vd").count() == spark.read.parquet(f"{sf001}/user_visits.parquet").count()
+    cli.main(["--parquet", "all-neighbors", "--corpus", f"{sf001}/corpus.parquet", "--out", f"{t}/nn", "--k", "3"])
+    assert {r.rank for r in spark.read.parquet(f"{t}/nn").collect()} == {1, 2, 3}
+
+
+def test_existing_output_is_kept_unless_overwrite(spark, sf001, tmp_path):
+    import pytest
+    out = str(tmp_path / "vd")
+    args = ["--parquet", "visit-domains", "--visits", f"{sf001}/user_visits.parquet", "--out", out]
+    cli.main(args)
+    with pytest.raises(Exception):
+        cli.main(args)
+    cli.main(["--overwrite"] + args)
+
+
+def test_stream_jobs(spark, sf001, tmp_path):
+    for kind in ("visits", "quarantine", "events", "profiles", "domains"):
+        out, ckpt = str(tmp_path / kind), str(tmp_path / f"{kind}_ckpt")
+        cli.main(["stream", kind, "--landed", sf001, "--glob", "visit_messages.parquet", "--out", out,
+                  "--checkpoint", ckpt, "--available-now"])
+        assert spark.read.parquet(out).count() > 0
