@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.time import utc_datetime_text, utc_month_text
 from cohortlens.operators import quality
-from cohortlens.operators.histograms import bins_array, binned_counts, ordered_counts, value_counts
+from cohortlens.operators.histograms import bins_array, binned_counts, value_counts
 from cohortlens.operators.merge import LatestRatingsTable
 from cohortlens.session import scratch_path
 from cohortlens.sources import delimited

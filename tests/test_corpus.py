@@ -4,7 +4,6 @@ import math
 import struct
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortlens.plans import corpus as C
 from cohortlens.plans import reference_sql

@@ -5,7 +5,6 @@ import random
 import re
 import urllib.parse
 
-
 from cohortlens.functions.urls import log_domain
 from cohortlens.plans import recommend, visits, weblogs
 from tests.oracle import spark_rows
