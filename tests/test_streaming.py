@@ -118,3 +118,27 @@ def test_stream_predictions_equal_batch_scoring(spark, sf001, tmp_path):
     assert spark_rows(streamed.select("partition", "offset", "uid", "gender_age")) == spark_rows(want)
     published = {(r.partition, r.offset): r.value for r in streamed.collect()}
     assert all(v.startswith('{"uid":') for v in published.values())
+
+
+def test_repeated_position_in_a_later_batch_is_skipped(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    # Made-up topic records; offset 1 is landed twice, in two different files,
+    # and offset 2 was sent earlier than the others.
+    def record(offset, uid, day):
+        value = ('{"uid":"%s","visits":[{"url":"http://a.org/","timestamp":5}]}' % uid).encode()
+        return {"key": None, "value": value, "topic": "visits", "partition": 0, "offset": offset,
+                "timestamp": dt.datetime(2025, 3, day, tzinfo=dt.timezone.utc)}
+    schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+                        ("partition", pa.int32()), ("offset", pa.int64()), ("timestamp", pa.timestamp("us", "UTC"))])
+    folder = tmp_path / "landed"
+    folder.mkdir()
+    pq.write_table(pa.Table.from_pylist([record(0, "u0", 20), record(1, "u1", 20)], schema), folder / "a.parquet")
+    pq.write_table(pa.Table.from_pylist([record(1, "u1", 20), record(2, "u2", 1)], schema), folder / "b.parquet")
+    records = landed_topic_stream(spark, str(folder), "*.parquet", max_files_per_trigger=1)
+    out = str(tmp_path / "out")
+    J.start_stream_visits(records, out, str(tmp_path / "ckpt"), available_now=True).awaitTermination()
+    got = sorted((r.offset, r.uid) for r in spark.read.parquet(out).collect())
+    assert got == [(0, "u0"), (1, "u1"), (2, "u2")]
