@@ -72,3 +72,24 @@ def test_domain_grammar_matches_python(spark):
     df = spark.createDataFrame([(u,) for u in urls], "url string")
     got = [r[0] for r in df.select(log_domain("url")).collect()]
     assert got == [python_domain(u) for u in urls]
+
+
+def test_report_invariants(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from cohortlens.plans import corpus, ratings
+    metrics = [r.metric for r in weblogs.domain_relevance_from_tables(spark, sf001).collect()]
+    assert metrics and all(0.0 <= m <= 1.0 for m in metrics) and metrics == sorted(metrics, reverse=True)
+    shares = visits.domain_segment_distribution_from_tables(spark, sf001) \
+        .groupBy("domain").agg(F.sum("share").alias("s")).collect()
+    assert all(abs(r.s - 1.0) < 1e-9 for r in shares)
+    tdf = corpus.term_document_frequency_from_tables(spark, sf001)
+    assert tdf.where(F.col("df") > F.col("n")).count() == 0
+    hist = ratings.film_rating_histograms_from_tables(spark, sf001).collect()
+    assert all(sum(r.hist) == r.n_ratings and len(r.hist) == 5 for r in hist)
+    n_ratings = spark.read.parquet(f"{sf001}/ratings.parquet").count()
+    assert sum(r.n for r in ratings.rating_validation_report_from_tables(spark, sf001).collect()) == n_ratings
+    n_corpus = spark.read.parquet(f"{sf001}/corpus.parquet").count()
+    assert sum(r.n for r in corpus.corpus_validation_from_tables(spark, sf001).collect()) == n_corpus
+    flags = weblogs.cohort_flags_from_tables(spark, sf001).count()
+    assert flags == weblogs.access_log_fields_from_tables(spark, sf001).count()
