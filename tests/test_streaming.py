@@ -118,6 +118,10 @@ def test_stream_predictions_equal_batch_scoring(spark, sf001, tmp_path):
     assert spark_rows(streamed.select("partition", "offset", "uid", "gender_age")) == spark_rows(want)
     published = {(r.partition, r.offset): r.value for r in streamed.collect()}
     assert all(v.startswith('{"uid":') for v in published.values())
+    console = J.start_segment_publisher(landed_topic_stream(spark, sf001, "visit_messages.parquet"), model,
+                                        str(tmp_path / "console_ckpt"), "console", available_now=True)
+    console.awaitTermination()
+    assert console.exception() is None and console.lastProgress["numInputRows"] > 0
 
 
 def test_repeated_position_in_a_later_batch_is_skipped(spark, tmp_path):
