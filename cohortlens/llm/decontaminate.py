@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cohortlens.llm.words import ALPHANUMERIC, find_words, free_name, runs, text_bytes, with_result
 from cohortlens.session import materialized
@@ -23,7 +22,7 @@ from cohortlens.sources.tables import read_table
 WINDOW = 13
 #: Most windows in one broadcast (about 200 bytes each); longer benchmarks are scanned for block by block.
 BLOCK_WINDOWS = 500_000
-HITS = StructType.fromDDL("n_words long, spans array<struct<start:int,stop:int>>, items array<string>")
+HITS = "struct<n_words:long,spans:array<struct<start:int,stop:int>>,items:array<string>>"
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW, item: str = "item_id",

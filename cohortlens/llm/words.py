@@ -156,10 +156,10 @@ def free_name(df: DataFrame, name: str) -> str:
 
 
 def with_result(docs: DataFrame, text: str, work: Callable[[pa.Array], pa.Array], into: str,
-                kind: T.DataType) -> DataFrame:
-    """``docs`` with the column ``into``, which ``work`` makes from each batch of the column ``text``."""
+                kind: str) -> DataFrame:
+    """``docs`` with the column ``into`` of the SQL type ``kind``, which ``work`` makes from each batch of ``text``."""
     at = docs.columns.index(text)
-    schema = T.StructType([*docs.schema.fields, T.StructField(into, kind)])
+    schema = T.StructType([*docs.schema.fields, *T.StructType.fromDDL(f"`{into}` {kind}").fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
