@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Groups, and buckets of keys, for each shuffle partition.
+#: Groups of documents for each shuffle partition.
 PER_PARTITION = 2
 ASKED = "bucket int, asker int, keys binary, more binary"
 
 
-def n_groups(spark: SparkSession) -> int:
-    """Follows ``spark.sql.shuffle.partitions``, which is set by the size of the data."""
-    return PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def n_buckets(spark: SparkSession) -> int:
+    """One for each shuffle partition; ``spark.sql.shuffle.partitions`` is set by the size of the data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def by_range(docs: DataFrame, key: str, into: str) -> DataFrame:
@@ -32,7 +32,7 @@ def by_range(docs: DataFrame, key: str, into: str) -> DataFrame:
     Groups hold about equally many documents; rows of one key stay together.
     """
     spark = docs.sparkSession
-    n = n_groups(spark)
+    n = PER_PARTITION * n_buckets(spark)
     bounds = np.unique(np.array(docs.select(F.col(key).cast("double")).approxQuantile(
         key, [i / n for i in range(1, n)], 0.2 / n), np.float64))
 
@@ -41,8 +41,7 @@ def by_range(docs: DataFrame, key: str, into: str) -> DataFrame:
         values = keys.to_numpy(np.float64, na_value=np.inf)
         return pd.Series(np.searchsorted(bounds, values, side="right").astype(np.int32))
 
-    return docs.withColumn(into, group(F.col(key).cast("double"))).repartition(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), into)
+    return docs.withColumn(into, group(F.col(key).cast("double"))).repartition(n_buckets(spark), into)
 
 
 def ask(asker: int, buckets: int, keys: np.ndarray, more: np.ndarray) -> pa.Table:

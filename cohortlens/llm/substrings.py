@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.llm.groups import ASKED, answers, ask, asked, by_range, n_groups, unpack
+from cohortlens.llm.groups import ASKED, answers, ask, asked, by_range, n_buckets, unpack
 from cohortlens.llm.words import SPACED, find_words, free_name, mix, runs, text_bytes
 from cohortlens.sources.tables import read_table
 
@@ -128,7 +128,7 @@ def drop_repeats(docs: DataFrame, into: str, window: int = WINDOW, text: str = "
     group = free_name(docs, "group_no")
     grouped = by_range(docs, key, group)
     texts = grouped.select(F.col(group).alias("asker"), F.col(key), F.col(text))
-    buckets = n_groups(spark)
+    buckets = n_buckets(spark)
     repeated: DataFrame | None = None
     lengths = levels(window)
 
