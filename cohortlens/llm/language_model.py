@@ -10,8 +10,8 @@ steps in all tasks at once, whose results are averaged after each round.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -27,8 +27,8 @@ from cohortlens.sources.tables import read_table
 
 CLASSES = 32
 #: Rows of the hashed weight table.
-ROWS = 1 << 14
-FEATURES = 5
+ROW_BITS = 14
+ROWS = 1 << ROW_BITS
 ROUNDS = 2
 _BATCH = 8192
 _RATE = 0.5
@@ -112,6 +112,7 @@ class LanguageModel:
     types: int
     class_of: np.ndarray  # by ending
     class_size: np.ndarray  # log10 of each class's tokens, types, and one unseen type
+    prior: np.ndarray  # log probability of each class without its context
     weights: np.ndarray
 
     @classmethod
@@ -123,11 +124,10 @@ class LanguageModel:
         class_of[top] = np.arange(len(top))
         own = class_of[endings["ending"].to_numpy(np.int64)]
         n, types = endings["n"].to_numpy(np.int64), endings["types"].to_numpy(np.int64)
-        weights = np.zeros((ROWS, CLASSES), np.float32)
         size = np.bincount(own, n, CLASSES)
-        weights[0] = np.log((size + 1) / (size.sum() + CLASSES))
         return cls(int(n.sum()), int(types.sum()), class_of,
-                   np.log10(size + np.bincount(own, types, CLASSES) + 1), weights)
+                   np.log10(size + np.bincount(own, types, CLASSES) + 1),
+                   np.log((size + 1) / (size.sum() + CLASSES)).astype(np.float32), np.zeros((ROWS, CLASSES), np.float32))
 
     def features(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """The class of each token, and the weight rows of its context."""
@@ -142,38 +142,44 @@ class LanguageModel:
         one, two, three = (back(tokens.hashes, k) for k in (1, 2, 3))
         kinds = [back(classes.astype(np.uint64), k) & np.uint64(0xFF) for k in (1, 2, 3)]
         found = [one, mix(one) + two, two, three, kinds[0] << np.uint64(16) | kinds[1] << np.uint64(8) | kinds[2]]
-        rows = [1 + (mix(x + np.uint64(k << 56)) % np.uint64(ROWS - 1)).astype(np.int64) for k, x in enumerate(found)]
+        rows = [(mix(x + np.uint64(k << 56)) >> np.uint64(64 - ROW_BITS)).astype(np.int16) for k, x in enumerate(found)]
         return classes, np.stack(rows)
 
-    def class_odds(self, rows: np.ndarray) -> np.ndarray:
-        """Log probabilities of all classes, one line for each token."""
-        z = self.weights[0] + self.weights[rows[0]]
+    def class_odds(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The odds of all classes, one line for each token, and their sums."""
+        z = self.weights.take(rows[0], axis=0)
         for r in rows[1:]:
-            z += self.weights[r]
+            z += self.weights.take(r, axis=0)
+        z += self.prior
         z -= z.max(axis=1, keepdims=True)
-        return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
+        return np.exp(z, out=z), z.sum(axis=1, keepdims=True)
 
     def learn(self, tokens: Tokens, hits: np.ndarray) -> None:
         """Gradient steps over the tokens in turn; rows that were met more often move less."""
         classes, rows = self.features(tokens)
         for i in range(0, len(classes), _BATCH):
             own, part = classes[i:i + _BATCH], rows[:, i:i + _BATCH]
-            wrong = np.exp(self.class_odds(part))
+            wrong, total = self.class_odds(part)
+            wrong /= total
             wrong[np.arange(len(own)), own] -= 1
             for r in part:
-                order = np.argsort(r)
-                starts = np.flatnonzero(np.append(True, r[order][1:] != r[order][:-1]))
-                met = r[order][starts]
-                hits[met] += np.diff(np.append(starts, len(r)))
-                self.weights[met] -= _RATE / np.sqrt(hits[met])[:, None] * (
-                    np.add.reduceat(wrong[order], starts) / np.sqrt(np.diff(np.append(starts, len(r))))[:, None])
+                order = np.argsort(r, kind="stable")  # a radix sort, for 16-bit numbers
+                r = r[order]
+                starts = np.flatnonzero(np.append(True, r[1:] != r[:-1]))
+                met, n = r[starts], np.diff(np.append(starts, len(r)))
+                hits[met] += n
+                step = (_RATE / np.sqrt(hits[met] * n)).astype(np.float32)
+                self.weights[met] -= step[:, None] * np.add.reduceat(wrong.take(order, axis=0), starts)
 
     def class_scores(self, tokens: Tokens) -> np.ndarray:
         """log10 of each token's class probability, less log10 of the size of its class."""
         classes, rows = self.features(tokens)
-        out = [self.class_odds(rows[:, i:i + _BATCH])[np.arange(len(own)), own] for i in range(0, len(classes), _BATCH)
-               for own in [classes[i:i + _BATCH]]]
-        return np.concatenate([np.zeros(0), *out]) / np.log(10) - self.class_size[classes]
+        out = np.zeros(len(classes))
+        for i in range(0, len(classes), _BATCH):
+            own = classes[i:i + _BATCH]
+            odds, total = self.class_odds(rows[:, i:i + _BATCH])
+            out[i:i + _BATCH] = np.log10(np.maximum(odds[np.arange(len(own)), own] / total[:, 0], 1e-30))
+        return out - self.class_size[classes]
 
 
 def train(docs: DataFrame, rounds: int = ROUNDS) -> LanguageModel:
@@ -186,32 +192,34 @@ def train(docs: DataFrame, rounds: int = ROUNDS) -> LanguageModel:
     spark = docs.sparkSession
     model = LanguageModel.untrained(ending_counts(docs))
     for _ in range(rounds):
-        shared = spark.sparkContext.broadcast(model)
-
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            start = shared.value
-            own = LanguageModel(start.tokens, start.types, start.class_of, start.class_size, start.weights.copy())
-            hits, n = np.ones(ROWS), 0
-            for batch in batches:
-                for _, _, words in word_runs(batch.column(0), SPACED, lower=True):
-                    tokens = Tokens.of(words)
-                    own.learn(tokens, hits)
-                    n += len(tokens.hashes)
-            if n:
-                change = (own.weights - start.weights).astype(np.float16)
-                yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([change.tobytes()])], names=["n", "change"])
-
-        changes = docs.filter("learns").select("text").mapInArrow(_one_argument(run), "n long, change binary")
-        added = changes.rdd.map(lambda r: (r[0], r[0] * np.frombuffer(r[1], np.float16).astype(np.float32))).treeAggregate(
-            (0, np.zeros(1, np.float32)), lambda x, y: (x[0] + y[0], x[1] + y[1]), lambda x, y: (x[0] + y[0], x[1] + y[1]))
-        if added[0]:
-            model.weights = model.weights + (added[1] / added[0]).reshape(ROWS, CLASSES)
-        shared.unpersist()
+        changes = docs.filter("learns").select("text").mapInArrow(_trainer(model, spark), "n long, change binary")
+        n, change = changes.rdd.map(lambda r: (r[0], r[0] * np.frombuffer(r[1], np.float16).astype(np.float32))).treeAggregate(
+            (0, np.zeros(1, np.float32)), _add, _add)
+        if n:
+            model = replace(model, weights=model.weights + (change / n).reshape(ROWS, CLASSES))
     return model
 
 
-def _one_argument(run):
-    return lambda batches: run(batches)
+def _add(x: tuple[int, np.ndarray], y: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
+    return x[0] + y[0], x[1] + y[1]
+
+
+def _trainer(model: LanguageModel, spark: SparkSession) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    shared = spark.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = replace(shared.value, weights=shared.value.weights.copy())
+        hits, n = np.ones(ROWS), 0
+        for batch in batches:
+            for _, _, words in word_runs(batch.column(0), SPACED, lower=True):
+                tokens = Tokens.of(words)
+                own.learn(tokens, hits)
+                n += len(tokens.hashes)
+        if n:
+            change = (own.weights - shared.value.weights).astype(np.float16)
+            yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([change.tobytes()])], names=["n", "change"])
+
+    return run
 
 
 def score(docs: DataFrame, learns: Column, into: str, text: str = "text", key: str = "doc_id") -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cohortlens.llm.words import free_name
 from cohortlens.session import materialized
 from cohortlens.sources.tables import read_table
 
@@ -112,7 +111,7 @@ def _plan(groups: pd.DataFrame) -> pd.DataFrame:
 
 def mix(docs: DataFrame, weights: list[float] | DataFrame, total: float = 1.5, most: float = 2.0, seed: int = 0,
         text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:
-    """How often each document enters a mix: the key, source, size, source_size, target, copies, taken.
+    """How often each document enters a mix: the key, source, size, source_size, target, copies, taken, draw.
 
     ``weights`` are used in turn over the sources in code-point order (null
     last), or given as a table (source, weight) with positive weights.  The
@@ -126,7 +125,7 @@ def mix(docs: DataFrame, weights: list[float] | DataFrame, total: float = 1.5, m
     spark = docs.sparkSession
     rows = materialized(docs.select(
         F.col(key), F.col(source).cast("string").alias("source"), word_count(text).alias("size"),
-        F.xxhash64(F.lit(seed), F.col(key), F.col(text)).alias("draw")), "mix-sizes")
+        _draw(seed, F.col(key), F.col(text)).alias("draw")), "mix-sizes")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     weighted = cyclic_weights(sizes, weights) if isinstance(weights, list) else sizes.join(
         weights.select(F.col("source").alias("of"), "weight"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
@@ -160,15 +159,23 @@ def mix(docs: DataFrame, weights: list[float] | DataFrame, total: float = 1.5, m
     return (whole.unionByName(split).withColumn("copies", copies)
             .join(named, F.col("source").eqNullSafe(F.col("of")))
             .select(key, "source", "size", "source_size", "target", "copies",
-                    (F.col("copies") * F.col("size")).alias("taken")))
+                    (F.col("copies") * F.col("size")).alias("taken"), "draw"))
 
 
-def mixed_documents(docs: DataFrame, weights: list[float], seed: int = 0) -> DataFrame:
-    """The documents of the mix, each as often as it is taken, with the column ``copy`` (from 1) added."""
-    chosen = mix(docs, weights, seed=seed).filter("copies > 0").select(F.col("doc_id").alias("of"), "copies")
-    copy = free_name(docs, "copy")
-    return (docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("of"))).drop("of")
-            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("copies"))
+def with_copies(docs: DataFrame, weights: list[float] | DataFrame, seed: int = 0) -> DataFrame:
+    """The documents that the mix takes, with the column ``copies`` (replaced if there is one): how often it takes each.
+
+    Rows with equal key and text are taken equally often.
+    """
+    chosen = (mix(docs, weights, seed=seed).groupBy(F.col("doc_id").alias("of"), F.col("draw").alias("drawn"))
+              .agg(F.max("copies").alias("copies")).filter("copies > 0"))
+    own = docs.drop("copies")
+    return own.join(chosen, own["doc_id"].eqNullSafe(F.col("of")) & (_draw(seed, own["doc_id"], own["text"]) == F.col("drawn"))
+                    ).drop("of", "drawn")
+
+
+def _draw(seed: int, key: Column, text: Column) -> Column:
+    return F.xxhash64(F.lit(seed), key, text)
 
 
 def source_mix_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -223,7 +223,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, tex
         first = confirmed(np.concatenate(sets), np.append(0, np.cumsum(np.concatenate(sizes))), similarity)
         return pa.table([pa.array(ids), pa.array(ids[first])], names=["a", "b"])
 
-    links = (docs.join(members, F.col("id") == F.col("of")).select("component", "lo", "hi", "id", "text")
+    # A merge join at every size: whether a few members can be broadcast does not change how the texts are dealt out.
+    links = (docs.join(members.hint("merge"), F.col("id") == F.col("of")).select("component", "lo", "hi", "id", "text")
              .groupBy("component", "lo", "hi").applyInArrow(confirm, "a long, b long"))
     found = components(links)
     return _with_components(signed, same, found)

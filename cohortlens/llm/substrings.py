@@ -185,6 +185,22 @@ def drop_repeats(docs: DataFrame, into: str, window: int = WINDOW, text: str = "
     return grouped.groupBy(group).cogroup(repeated.groupBy("asker")).applyInArrow(remove, schema)
 
 
+def cut_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The documents without the words that repeat an earlier document; columns stay.
+
+    Untouched texts keep their white space, others have single blanks and a
+    new ``n_chars`` (if that column exists).  Documents that lose all their
+    words are dropped.
+    """
+    into = free_name(docs, "repeats")
+    cut = F.col(f"{into}.n_removed") > 0
+    found = drop_repeats(docs, into, window).filter(~cut | (F.col(f"{into}.n_removed") < F.col(f"{into}.n_words")))
+    if "n_chars" in docs.columns:
+        found = found.withColumn("n_chars", F.when(cut, F.length(f"{into}.kept").cast(docs.schema["n_chars"].dataType))
+                                 .otherwise(F.col("n_chars")))
+    return found.withColumn("text", F.when(cut, F.col(f"{into}.kept")).otherwise(F.col("text"))).drop(into)
+
+
 def repeats_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its words, those removed as repeats of earlier documents, and a digest of the rest."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
