@@ -28,7 +28,7 @@ def _col(c: Column | str) -> Column:
 def is_blank(text: Column | str) -> Column:
     """True when the text is null or has no character besides ASCII whitespace."""
     t = _col(text)
-    return t.isNull() | t.rlike(f"^{WHITESPACE_CLASS}*$")
+    return t.isNull() | t.rlike(f"^{WHITESPACE_CLASS}*\\z")
 
 
 def normalize_text(text: Column | str) -> Column:

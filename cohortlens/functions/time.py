@@ -43,10 +43,14 @@ def utc_month_text(seconds: Column | str) -> Column:
 
 
 def timestamp_from_millis(millis: Column | str) -> Column:
-    """An instant from epoch milliseconds."""
-    return F.timestamp_millis(_col(millis))
+    """An instant from epoch milliseconds; null outside the years 1 to 9999."""
+    return F.timestamp_millis(_in_range(_col(millis).cast("long")))
+
+
+def _in_range(millis: Column) -> Column:
+    return F.when(millis.between(-62_135_596_800_000, 253_402_300_799_999), millis)
 
 
 def utc_date_of_millis(millis: Column | str) -> Column:
-    m = _col(millis).cast("long")
+    m = _in_range(_col(millis).cast("long"))
     return F.date_add(_epoch(), F.floor(m / F.lit(86_400_000)).cast("int"))

@@ -21,7 +21,7 @@ _LABEL = "[A-Za-z0-9%а-яА-Я-]+"
 # an optional 'www.', two or more labels, an optional trailing dot, then '/'.
 # The optional 'www.' is greedy, so it is left out of the domain only when at
 # least two labels remain without it.
-LOG_DOMAIN_PATTERN = f"^https?(?::|%3A)//(?:www\\.)?({_LABEL}(?:\\.{_LABEL})+)\\.?/"
+LOG_DOMAIN_PATTERN = f"^https?(?::|%3A)//(?:www\\.)?({_LABEL}(?:\\.{_LABEL})++)\\.?/"
 
 # The heuristic's two steps: a run of a-z, '.', '-' not starting with h, p, s
 # or t; then, inside it, a letter followed by anything but 'w' or '.'.
@@ -43,8 +43,11 @@ def percent_decode(text: Column | str) -> Column:
 
 
 def _keep_raw_on_failure(raw: Column, decoded: Column) -> Column:
-    # Escapes that do not form valid UTF-8 decode to U+FFFD; keep the raw text then.
-    return F.when(decoded.contains("\ufffd"), raw).otherwise(F.coalesce(decoded, raw))
+    # Escapes that do not form valid UTF-8 decode to U+FFFD; keep the raw text then,
+    # but not when all those characters were in it, as such or escaped.
+    failed = decoded.contains("\ufffd") & (
+        F.regexp_count(decoded, F.lit("\ufffd")) > F.regexp_count(raw, F.lit("(?i)%EF%BF%BD|\ufffd")))
+    return F.when(failed, raw).otherwise(F.coalesce(decoded, raw))
 
 
 def _prepared(url: Column) -> Column:
@@ -112,4 +115,4 @@ def url_host(url: Column | str) -> Column:
     u = _col(url)
     authority = F.when(u.rlike(_AUTHORITY), F.regexp_extract(u, _AUTHORITY, 1))
     host = F.regexp_replace(F.regexp_replace(authority, "^.*@", ""), ":[0-9]+$", "")
-    return F.when((host != "") & host.rlike("^[A-Za-z0-9.-]+$"), host)
+    return F.when((host != "") & host.rlike(r"^[A-Za-z0-9.-]+\z"), host)

@@ -12,7 +12,9 @@ is never read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KEY = ["user_id", "item_id"]
@@ -78,7 +80,9 @@ class LatestRatingsTable:
         existing = self.versions()
         news = rating_versions(batch)
         if existing is not None:
-            news = news.join(existing, KEY + VERSION, "left_anti")
+            known = existing.alias("known")
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in KEY + VERSION]
+            news = news.alias("new").join(known, reduce(Column.__and__, same), "left_anti")
         # Numbered past every folder, complete or not: a folder left by a failed
         # write is never read and never reused.
         taken = [n for n, _ in self._snapshots()]

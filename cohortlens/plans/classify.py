@@ -35,11 +35,14 @@ def is_held_out(uid: Column | str = "uid") -> Column:
     return F.substring(u, -1, 1).isin(*HELD_OUT_DIGITS)
 
 
-def segment_pipeline(labels: list[str], max_iter: int = MAX_ITER, reg_param: float = REG_PARAM) -> Pipeline:
-    """The four-stage pipeline; ``labels`` are the training labels in index order."""
-    vocabulary = CountVectorizer(inputCol="domains", outputCol="features", minDF=1.0)
+def segment_pipeline(labels: list[str], n_domains: int, max_iter: int = MAX_ITER,
+                     reg_param: float = REG_PARAM) -> Pipeline:
+    """The four-stage pipeline; ``labels`` are the training labels in index order,
+    ``n_domains`` is the number of distinct training domains, all of which the vocabulary holds."""
+    vocabulary = CountVectorizer(inputCol="domains", outputCol="features", minDF=1.0,
+                                 vocabSize=max(1, n_domains))
     indexer = StringIndexer(inputCol=LABEL, outputCol="label", stringOrderType="frequencyDesc",
-                            handleInvalid="keep")
+                            handleInvalid="error")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                                regParam=reg_param, elasticNetParam=0.0, family="multinomial")
     back = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
@@ -68,7 +71,7 @@ def predict(model: PipelineModel, profiles: DataFrame, keep: Sequence[str] = ("u
     gets the intercept-only prediction.  Works on batch and streaming frames.
     """
     features = profiles.select(*keep, F.coalesce("domains", F.array().cast("array<string>")).alias("domains"))
-    scored = model.transform(features.withColumn(LABEL, F.lit(None).cast("string")))
+    scored = model.transform(features)
     return scored.select(*keep, F.col("predicted_label").alias(LABEL))
 
 
@@ -80,7 +83,8 @@ def train_segment_classifier(profiles: DataFrame, model_path: str, max_iter: int
     train = labelled.where(~is_held_out()).persist()
     try:
         labels = training_labels(train)
-        model = segment_pipeline(labels, max_iter, reg_param).fit(train)
+        n_domains = train.select(F.explode("domains")).distinct().count()
+        model = segment_pipeline(labels, n_domains, max_iter, reg_param).fit(train)
     finally:
         train.unpersist()
     if list(model.stages[1].labels) != labels:

@@ -10,6 +10,8 @@ execution to broadcast a small cohort or split the partitions of hot users
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -158,7 +160,7 @@ def ingest_log_lines(lines: DataFrame) -> DataFrame:
     parts = F.split(F.col("value"), f"{WHITESPACE_CLASS}+")
     url = F.get(parts, 2)
     ts = F.get(parts, 1)
-    micros = (ts.try_cast("decimal(38,6)") * F.lit(1_000_000)).try_cast("long")
+    micros = F.try_multiply(ts.try_cast("decimal(38,6)"), F.lit(1_000_000)).try_cast("long")
     typed = with_log_domain(lines.select(
         "value",
         parse_long(F.get(parts, 0)).alias("id"),
@@ -182,25 +184,29 @@ def log_ingest(lines: DataFrame) -> DataFrame:
     return tagged.where(F.col("reason").isNull()).select("id", "event_time", "event_date", "url", "domain")
 
 
-def write_log_ingest(lines: DataFrame, hits_path: str, quarantine_path: str) -> None:
-    """Write valid hits partitioned by ``event_date`` and the rejected raw
-    lines with their reason.  Re-running replaces the written day partitions."""
-    tagged = ingest_log_lines(lines).persist()
-    try:
-        (tagged.where(F.col("reason").isNull())
-         .select("id", "event_time", "event_date", "url", "domain")
-         # Adaptive rebalancing groups rows by day for few files per day, and
-         # splits a day that holds a large share of the lines.
-         .hint("rebalance", "event_date")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date").parquet(hits_path))
-        # Partitioned by reason and replaced per partition like the hits, so a
-        # re-run over the same lines does not duplicate the quarantine either.
-        (tagged.where(F.col("reason").isNotNull()).select(F.col("value").alias("line"), "reason")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("reason").parquet(quarantine_path))
-    finally:
-        tagged.unpersist()
+def write_log_ingest(lines: DataFrame, hits_path: str, quarantine_path: str, load: str | None = None) -> None:
+    """Write valid hits by ``load`` and ``event_date``, and rejected raw lines by ``load`` and ``reason``.
+
+    ``load`` names the batch of lines; by default it is a digest of the names
+    of the files they come from.  Repeating a load replaces what it wrote
+    before; other loads stay, also when late lines fall on their days.
+    """
+    if not load:
+        files = sorted(lines.inputFiles())
+        if not files:
+            raise ValueError("these lines come from no files; name the load")
+        load = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+    tagged = ingest_log_lines(lines).withColumn("load", F.lit(load))
+    (tagged.where(F.col("reason").isNull())
+     .select("id", "event_time", "url", "domain", "load", "event_date")
+     # Adaptive rebalancing groups rows by day for few files per day, and
+     # splits a day that holds a large share of the lines.
+     .hint("rebalance", "event_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load", "event_date").parquet(hits_path))
+    (tagged.where(F.col("reason").isNotNull()).select(F.col("value").alias("line"), "load", "reason")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load", "reason").parquet(quarantine_path))
 
 
 def daily_domain_relevance(ingested: DataFrame, members: DataFrame, k: int = 20) -> DataFrame:

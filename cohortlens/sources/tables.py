@@ -16,9 +16,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the scan yields
-    fewer splits than that (a file holding one large row group cannot be
-    split).  Large inputs already have more splits than cores and pass
-    through unchanged, so no shuffle is added at scale."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    """Deal the rows out to ``min_partitions`` tasks, if a number is given.
+
+    For inputs kept in a few large row groups, which scans cannot split.
+    """
+    return df.repartition(min_partitions) if min_partitions else df

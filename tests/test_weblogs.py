@@ -102,8 +102,8 @@ def test_ingest_partitions_and_quarantine(spark, tmp_path):
     lines = _lines(spark, ["1 1740787358.224 http://a.org/x", "1 - http://a.org/", "x 1 http://a.org/",
                            "2 86399.9999995 http://b.org/", "3 5 ftp://c.org/", "4 5 http://c.org:80/"])
     hits, quarantine = str(tmp_path / "hits"), str(tmp_path / "bad")
-    W.write_log_ingest(lines, hits, quarantine)
-    W.write_log_ingest(lines, hits, quarantine)
+    W.write_log_ingest(lines, hits, quarantine, "first")
+    W.write_log_ingest(lines, hits, quarantine, "first")
     back = spark.read.parquet(hits)
     assert back.count() == 2
     assert {str(r.event_date) for r in back.collect()} == {"2025-03-01", "1970-01-02"}
@@ -111,6 +111,22 @@ def test_ingest_partitions_and_quarantine(spark, tmp_path):
     assert reasons == ["bad_id", "bad_time", "no_domain", "no_http_url"]
 
 
+def test_later_load_keeps_earlier_days(spark, tmp_path):
+    hits, quarantine = str(tmp_path / "hits"), str(tmp_path / "bad")
+    W.write_log_ingest(_lines(spark, ["1 1740787358 http://a.org/", "2 1740787359 http://b.org/", "x 1 http://a.org/"]),
+                       hits, quarantine, "monday")
+    W.write_log_ingest(_lines(spark, ["3 1740787360 http://c.org/", "y 1 http://a.org/"]), hits, quarantine, "tuesday")
+    assert {r.id for r in spark.read.parquet(hits).collect()} == {1, 2, 3}
+    assert spark.read.parquet(quarantine).count() == 2
+
+
+def test_no_single_line_stops_a_load(spark):
+    host = ".".join(["a"] * 20_000)
+    lines = _lines(spark, [f"1 {'9' * 32} http://a.org/", f"2 1 http://{host}/x"])
+    found = {r.reason: r.domain for r in W.ingest_log_lines(lines).collect()}
+    assert found == {"bad_time": "a.org", None: host}
+
+
 def test_approximate_reach_within_bound(spark, sf001):
     hits = W.log_domains_from_tables(spark, sf001)
     exact = dict(hits.groupBy("domain").agg(F.count_distinct("id")).collect())
