@@ -3,8 +3,7 @@
 A record decodes when its value is valid UTF-8 holding a JSON object with a
 string ``uid``.  Values are parsed once into Spark's VARIANT type, which keeps
 JSON types, so a numeric uid, a JSON ``null`` or an array are told apart from
-an object without a uid.  Records repeating an earlier
-``(topic, partition, offset)`` are dropped first.
+an object without a uid.
 """
 
 from __future__ import annotations
@@ -22,9 +21,7 @@ def drop_repeated_positions(records: DataFrame, delay: str | None = None) -> Dat
     key columns), which is exact whatever order partitions are read in.  With
     ``delay`` the state is bounded by a watermark on the send time instead
     (copies share their send time); a record older than the watermark is then
-    dropped as late, so use it only where partitions advance in step.  A Kafka
-    source never repeats a position, so there the step only guards replays of
-    landed records.
+    dropped as late, so use it only where partitions advance in step.
     """
     keys = ["topic", "partition", "offset"]
     if records.isStreaming and delay:
@@ -34,10 +31,19 @@ def drop_repeated_positions(records: DataFrame, delay: str | None = None) -> Dat
 
 def classify_records(records: DataFrame) -> DataFrame:
     """Add ``reason`` (null when the record decodes), ``text``, ``uid`` and
-    ``visits`` (an empty array when missing or null)."""
+    ``visits`` (an empty array when missing or null).
+
+    The parser stops after the first JSON value of a text, so a value is parsed
+    as the first of two array elements, of which the second must be its own
+    hash: text after the object then makes the value ``bad_json``.  Of repeated
+    fields in an object the last counts; this turns on the session's setting
+    ``spark.sql.variant.allowDuplicateKeys``.
+    """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     raw = F.col("value").cast("string")
-    valid_utf8 = F.is_valid_utf8(raw)
-    parsed = F.when(valid_utf8, F.try_parse_json(raw))
+    end = F.xxhash64(raw)
+    whole = F.when(F.is_valid_utf8(raw), F.try_parse_json(F.concat(F.lit("["), raw, F.lit(","), end.cast("string"), F.lit("]"))))
+    parsed = F.when(F.try_variant_get(whole, "$[1]", "long") == end, F.try_variant_get(whole, "$[0]", "variant"))
     uid_type = F.schema_of_variant(F.try_variant_get(parsed, "$.uid", "variant"))
     is_object = F.schema_of_variant(parsed).startswith("OBJECT")
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
@@ -53,14 +59,14 @@ def classify_records(records: DataFrame) -> DataFrame:
         visits.alias("visits"))
 
 
-def decoded_visits(records: DataFrame, delay: str | None = None) -> DataFrame:
+def decoded_visits(records: DataFrame) -> DataFrame:
     """``(partition, offset, uid, visits, sent_at)`` for every decoded record."""
-    tagged = classify_records(drop_repeated_positions(records, delay))
+    tagged = classify_records(records)
     return tagged.where(F.col("reason").isNull()).select(
         "partition", "offset", "uid", "visits", F.col("timestamp").alias("sent_at"))
 
 
-def quarantined_messages(records: DataFrame, delay: str | None = None) -> DataFrame:
+def quarantined_messages(records: DataFrame) -> DataFrame:
     """``(partition, offset, reason, text)`` for every record that does not decode."""
-    tagged = classify_records(drop_repeated_positions(records, delay))
+    tagged = classify_records(records)
     return tagged.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "text")

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlens.sources.schemas import TOPIC_RECORD_SCHEMA
+from cohortlens.streaming.decode import drop_repeated_positions
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -22,22 +22,19 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def landed_topic_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, delay: str | None = None) -> DataFrame:
     """Topic records landed as Parquet files in ``folder``, read as a stream.
 
     New files dropped into the folder are picked up by later micro-batches;
-    ``file_glob`` selects which file names belong to the topic.
+    ``file_glob`` selects which file names belong to the topic.  Files may
+    repeat records, which are dropped (``delay``: see
+    :func:`~cohortlens.streaming.decode.drop_repeated_positions`); a topic read
+    directly never repeats a position and needs no such state.
     """
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
-
-
-def as_topic_records(df: DataFrame, key: str, value_columns: list[str]) -> DataFrame:
-    """``(key, value)`` records: ``value`` is the JSON object of ``value_columns``."""
-    return df.select(F.col(key).cast("string").alias("key"),
-                     F.to_json(F.struct(*value_columns)).alias("value"))
+    return drop_repeated_positions(reader.parquet(folder), delay)
 
 
 def kafka_sink_options(bootstrap_servers: str, topic: str) -> dict[str, str]:

@@ -9,7 +9,7 @@ from cohortlens.plans import classify as K
 from cohortlens.plans import reference_sql
 from cohortlens.sources.schemas import TOPIC_RECORD_SCHEMA
 from cohortlens.streaming import jobs as J
-from cohortlens.streaming.decode import classify_records, decoded_visits
+from cohortlens.streaming.decode import classify_records, decoded_visits, drop_repeated_positions
 from cohortlens.streaming.topic import landed_topic_stream
 from tests.oracle import assert_same_rows, duck_connection, spark_rows
 
@@ -49,6 +49,17 @@ def test_decoding_cases(spark):
     assert visits[9] == [] and visits[0][0].url == "http://a.org/"
 
 
+def test_text_after_an_object_and_repeated_fields(spark):
+    # Made-up topic records.
+    values = {'{"uid":"a"} garbage': "bad_json", '{"uid":"a"}{"uid":"b"}': "bad_json", '{"uid":"a"},{"uid":"b"}': "bad_json",
+              '{"uid":"a"}]': "bad_json", '{"uid":"a"},': "bad_json", '1,{"uid":"a"}': "bad_json", '"uid"': "bad_json",
+              ' {"uid":"a"} \n': None, '{"x":1,"uid":"a","x":2}': None, '{"uid":7}': "no_uid"}
+    rows = [(None, v.encode(), "visits", 0, i, None) for i, v in enumerate(values)]
+    found = classify_records(spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA)).collect()
+    assert {r.text: r.reason for r in found} == values
+    assert {r.uid for r in found if r.reason is None} == {"a"}
+
+
 def _split_topic(sf_dir, folder, parts):
     """Write the topic table as several files, in offset order, to replay in steps."""
     table = pq.read_table(f"{sf_dir}/visit_messages.parquet").sort_by([("offset", "ascending")])
@@ -113,7 +124,7 @@ def test_stream_predictions_equal_batch_scoring(spark, sf001, tmp_path):
                                     available_now=True)
     q.awaitTermination()
     streamed = spark.read.json(str(tmp_path / "out"))
-    batch = spark.read.parquet(f"{sf001}/visit_messages.parquet")
+    batch = drop_repeated_positions(spark.read.parquet(f"{sf001}/visit_messages.parquet"))
     want = K.predict(model, J.message_domains(decoded_visits(batch)), keep=("partition", "offset", "uid"))
     assert spark_rows(streamed.select("partition", "offset", "uid", "gender_age")) == spark_rows(want)
     published = {(r.partition, r.offset): r.value for r in streamed.collect()}
