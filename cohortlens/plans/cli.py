@@ -68,7 +68,7 @@ def _lines(spark: SparkSession, args) -> DataFrame:
 
 
 def _cohort(spark: SparkSession, args) -> DataFrame:
-    return spark.read.parquet(args.cohort) if args.parquet else text.read_cohort_json(spark, args.cohort)
+    return spark.read.parquet(args.cohort) if args.parquet else text.read_cohort_json(spark, args.cohort, args.multiline)
 
 
 def _visits(spark: SparkSession, args) -> DataFrame:
@@ -271,6 +271,7 @@ def build_parser() -> argparse.ArgumentParser:
         p.add_argument(name, required=True)
 
     p = job("domain-relevance", domain_relevance_job, "domains most characteristic of the cohort, as TSV")
+    p.add_argument("--multiline", action="store_true", help="each cohort file is one JSON value over several lines")
     for name in ("--logs", "--cohort", "--out"):
         p.add_argument(name, required=True)
     p.add_argument("--k", type=int, default=200)

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from cohortlens.functions.time import timestamp_from_millis
 from cohortlens.functions.urls import heuristic_domain, log_domains_of
 from cohortlens.operators.relevance import relevance_scores, top_ranked
+from cohortlens.session import scratch_path
+from cohortlens.sources import text
 from cohortlens.sources.tables import read_table, spread
 
 EMPTY_STRINGS = "array<string>"
@@ -184,8 +186,27 @@ def visit_quarantine(users: DataFrame) -> DataFrame:
     return out
 
 
+# --- files -----------------------------------------------------------------
+
+def json_round_trip(visits: DataFrame, corpus: DataFrame, cohort: DataFrame, lines: DataFrame,
+                    folder: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Write the JSON and text inputs of the jobs below ``folder`` and read them back, in the order given."""
+    spark = visits.sparkSession
+    for df, name in ((visits, "visits"), (corpus, "corpus"), (cohort, "cohort")):
+        df.write.json(f"{folder}/{name}")
+    lines.select("value").write.text(f"{folder}/lines")
+    return (text.read_visits_json(spark, f"{folder}/visits"), text.read_corpus_json(spark, f"{folder}/corpus"),
+            text.read_cohort_json(spark, f"{folder}/cohort"), text.read_log_lines(spark, f"{folder}/lines"))
+
+
 # --- table-folder wrappers -------------------------------------------------
 
+def json_inputs_round_trip_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visit histories, after all JSON and text inputs went to files and back."""
+    tables = [read_table(spark, tables_dir, name) for name in ("user_visits", "corpus", "cohort", "access_log")]
+    return json_round_trip(*tables, scratch_path(spark, "json"))[0]
+
+
 def _users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "user_visits").select("uid", "gender_age", "visits"))
 

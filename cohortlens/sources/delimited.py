@@ -1,24 +1,33 @@
 """Headerless delimited text: tab-separated ratings and pipe-separated films.
 
 Readers declare the schema, so no inference pass runs; extra fields on a line
-are ignored and an empty or malformed field becomes null.
+are ignored and an empty or malformed field becomes null.  Quoted text keeps
+its outer spaces, line breaks and quotes (doubled), and may be empty.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlens.sources.schemas import FILMS_SCHEMA, RATINGS_SCHEMA
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str) -> DataFrame:
+#: Stands for an unquoted empty field while it is read, which tells it from quoted empty text.
+_NO_FIELD = "\0"
+
+
+def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str, multiline: bool = False) -> DataFrame:
+    """Rows of ``schema``; ``multiline`` allows line breaks in quoted text, but then files aren't split."""
     return (
         spark.read.schema(schema)
         .option("sep", sep)
         .option("header", "false")
         .option("mode", "PERMISSIVE")
-        .option("nullValue", "")
+        .option("nullValue", _NO_FIELD)
+        .option("escape", '"')
+        .option("multiLine", multiline)
         .option("enforceSchema", "true")
         .csv(path)
     )
@@ -30,7 +39,9 @@ def write_delimited(df: DataFrame, path: str, sep: str, mode: str = "errorifexis
         .option("sep", sep)
         .option("header", "false")
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
@@ -42,7 +53,7 @@ def read_ratings_tsv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_films_psv(spark: SparkSession, path: str) -> DataFrame:
     """Films as ``item_id | item_title | release_date``; later fields are ignored."""
-    return read_delimited(spark, path, FILMS_SCHEMA, "|")
+    return read_delimited(spark, path, FILMS_SCHEMA, "|", multiline=True)
 
 
 def write_ratings_tsv(ratings: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -50,4 +61,6 @@ def write_ratings_tsv(ratings: DataFrame, path: str, mode: str = "errorifexists"
 
 
 def write_films_psv(films: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """An empty release date is written as a missing one."""
+    films = films.withColumn("release_date", F.nullif("release_date", F.lit("")))
     write_delimited(films.select(*FILMS_SCHEMA.fieldNames()), path, "|", mode)

@@ -23,7 +23,11 @@ def read_visits_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(VISITS_SCHEMA).json(path)
 
 
-def read_cohort_json(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Cohort files holding ``{"autousers": [...]}``.  Ids may be JSON numbers
-    or numeric strings: a string-typed field keeps a number's text."""
+def read_cohort_json(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Cohort files with an object ``{"autousers": [...]}`` on every line.
+
+    With ``multiline`` a file is one object over several lines, or an array of
+    objects.  Ids may be JSON numbers or numeric strings: a string-typed field
+    keeps a number's text.
+    """
     return spark.read.schema(COHORT_SCHEMA).option("multiLine", str(multiline).lower()).json(path)
