@@ -240,6 +240,41 @@ def cohort_daily_reach(ingested: DataFrame, members: DataFrame) -> DataFrame:
         F.sum(F.when(member, F.col("n")).otherwise(0)).cast("long").alias("cohort_hits"))
 
 
+def browsing_sessions(ingested: DataFrame, minutes: int = 30) -> DataFrame:
+    """Each user's hits grouped into sessions, which end before a gap of more than ``minutes``.
+
+    Windows run within a user's day, so a crawler's hits spread over many
+    tasks.  Only a day's last hit and last session start pass to later days.
+    """
+    gap = F.expr(f"interval {int(minutes)} minutes")
+    day = Window.partitionBy("id", "event_date").orderBy("event_time")
+    days = Window.partitionBy("id").orderBy("event_date")
+    hits = ingested.select("id", "event_date", "event_time", "domain").withColumn("previous", F.lag("event_time").over(day))
+    # Starts within the day; whether its first hit starts a session depends on the days before.
+    started = F.when(F.col("event_time") > F.col("previous") + gap, F.col("event_time"))
+    hits = hits.withColumn("start", F.max(started).over(day))
+    per_day = hits.groupBy("id", "event_date").agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.max("start").alias("last_start"))
+    before = F.lag("last").over(days)
+    per_day = per_day.withColumn("own", F.when(before.isNull() | (F.col("first") > before + gap), F.col("first")))
+    # The session that the day's first hit belongs to.
+    per_day = per_day.withColumn("opening", F.coalesce(
+        "own", F.max(F.coalesce("last_start", "own")).over(days.rowsBetween(Window.unboundedPreceding, -1))))
+    hits = hits.join(per_day.select("id", "event_date", "opening"), ["id", "event_date"])
+    per_domain = hits.groupBy("id", F.coalesce("start", "opening").alias("session_start"), "domain").agg(
+        F.max("event_time").alias("session_end"), F.count(F.lit(1)).alias("hits"))
+    return per_domain.groupBy("id", "session_start").agg(
+        F.max("session_end").alias("session_end"), F.sum("hits").alias("hits"), F.count("domain").alias("domains"))
+
+
+def cohort_lookalikes(hits: DataFrame, members: DataFrame) -> DataFrame:
+    """Users outside the cohort with the mean cohort share of the domains they hit (``score``, 0 to 1)."""
+    share = domain_hit_counts(hits, members).select("domain", (F.col("cohort_hits") / F.col("hits")).alias("share"))
+    per_user = hits.where(F.col("id").isNotNull()).groupBy("id", "domain").agg(F.count(F.lit(1)).alias("n"))
+    return (per_user.join(members, "id", "left_anti").join(share, "domain").groupBy("id")
+            .agg(F.sum("n").alias("hits"), (F.sum(F.col("n") * F.col("share")) / F.sum("n")).alias("score")))
+
+
 # --- table-folder wrappers -------------------------------------------------
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,3 +343,11 @@ def cohort_daily_reach_from_tables(spark: SparkSession, tables_dir: str) -> Data
 
 def daily_domain_relevance_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_domain_relevance(log_ingest(_lines(spark, tables_dir)), _members(spark, tables_dir))
+
+
+def browsing_sessions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return browsing_sessions(log_ingest(_lines(spark, tables_dir)))
+
+
+def cohort_lookalikes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohort_lookalikes(_hits(spark, tables_dir), _members(spark, tables_dir))

@@ -22,6 +22,8 @@ CASES = [
     ("daily_domain_traffic", W.daily_domain_traffic_from_tables),
     ("cohort_daily_reach", W.cohort_daily_reach_from_tables),
     ("daily_domain_relevance", W.daily_domain_relevance_from_tables),
+    ("browsing_sessions", W.browsing_sessions_from_tables),
+    ("cohort_lookalikes", W.cohort_lookalikes_from_tables),
 ]
 
 
