@@ -42,80 +42,80 @@ def visit_domains(users: DataFrame, mode: str = "host") -> DataFrame:
     return users.select("uid", "gender_age", _domains_of(F.col("visits"), mode).alias("domains"))
 
 
-def _merged_label() -> Column:
-    """A user's label: the least non-null label of their records."""
-    return F.min("gender_age").alias("gender_age")
-
-
-def _user_records(users: DataFrame) -> DataFrame:
-    """One row per uid with its distinct records ``(gender_age, visits)``.
-
-    Exact repeated records share their uid, so de-duplicating within the
-    uid's group and merging split records happen in the same shuffle."""
-    record = F.struct("gender_age", "visits")
-    return users.groupBy("uid").agg(F.collect_set(record).alias("records"), _merged_label())
+def _distinct_records(users: DataFrame) -> DataFrame:
+    """Every user's records without exact repeats, reduced to what reports need before any row is shuffled: the
+    non-null ``domains``, the number of visits with a URL, and the times of the first and last visit."""
+    visits = F.coalesce(F.col("visits"), F.array().cast(VISITS_TYPE))
+    times = F.transform(visits, lambda v: v["timestamp"])
+    return users.select(
+        "uid", "gender_age", F.sha2(F.to_json(F.struct("gender_age", "visits")), 256).alias("record"),
+        F.filter(_domains_of(visits, "host"), lambda d: d.isNotNull()).alias("domains"),
+        F.size(F.filter(visits, lambda v: v["url"].isNotNull())).alias("n_visits"),
+        F.array_min(times).alias("first"), F.array_max(times).alias("last"),
+    ).dropDuplicates(["uid", "record"])
 
 
 def domain_profiles(users: DataFrame) -> DataFrame:
     """One row per uid: every non-null visit domain of its records (exact
-    repeated records dropped), sorted, plus the user's label."""
-    merged = _user_records(users)
-    visits = F.flatten(F.transform("records", lambda r: F.coalesce(r["visits"], F.array().cast(VISITS_TYPE))))
-    domains = F.filter(_domains_of(visits, "host"), lambda d: d.isNotNull())
-    return merged.select("uid", "gender_age", F.array_sort(domains).alias("domains"))
+    repeated records dropped), sorted, plus the least of the records' labels."""
+    return _distinct_records(users).groupBy("uid").agg(
+        F.min("gender_age").alias("gender_age"), F.array_sort(F.flatten(F.collect_list("domains"))).alias("domains"))
 
 
 def user_visit_summary(users: DataFrame) -> DataFrame:
     """Per uid: visits with a URL, distinct domains, first and last visit."""
-    merged = _user_records(users)
-    visits = F.flatten(F.transform("records", lambda r: F.coalesce(r["visits"], F.array().cast(VISITS_TYPE))))
-    per_user = merged.select("uid", "gender_age", visits.alias("v"))
-    return per_user.select(
-        "uid", "gender_age",
-        F.size(F.filter("v", lambda x: x["url"].isNotNull())).cast("long").alias("n_visits"),
-        F.size(F.array_distinct(F.filter(_domains_of(F.col("v"), "host"), lambda d: d.isNotNull())))
-        .cast("long").alias("n_domains"),
-        timestamp_from_millis(F.array_min(F.transform("v", lambda x: x["timestamp"]))).alias("first_visit"),
-        timestamp_from_millis(F.array_max(F.transform("v", lambda x: x["timestamp"]))).alias("last_visit"))
+    # A record's visits count at its first domain, or at its only row if it has none.
+    visits = F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("n_visits")).otherwise(0)
+    per_domain = (
+        _distinct_records(users)
+        .select("uid", "gender_age", "n_visits", "first", "last", F.posexplode_outer("domains").alias("pos", "domain"))
+        .groupBy("uid", "domain").agg(F.min("gender_age").alias("gender_age"), F.sum(visits).alias("n_visits"),
+                                      F.min("first").alias("first"), F.max("last").alias("last")))
+    return per_domain.groupBy("uid").agg(
+        F.min("gender_age").alias("gender_age"), F.sum("n_visits").alias("n_visits"),
+        F.count("domain").alias("n_domains"), timestamp_from_millis(F.min("first")).alias("first_visit"),
+        timestamp_from_millis(F.max("last")).alias("last_visit"))
 
 
 def labelled_profiles(profiles: DataFrame) -> DataFrame:
     return profiles.where(F.col("gender_age").isNotNull())
 
 
-def domain_counts(profiles: DataFrame) -> DataFrame:
-    """``(uid, domain, n)`` over labelled profiles: the count vectors of the
-    training vocabulary, in long form."""
-    exploded = labelled_profiles(profiles).select("uid", F.explode("domains").alias("domain"))
-    return exploded.groupBy("uid", "domain").agg(F.count(F.lit(1)).alias("n"))
+def user_labels(users: DataFrame) -> DataFrame:
+    """``(uid, gender_age)`` of labelled users: the least label of their records."""
+    return labelled_profiles(users).groupBy("uid").agg(F.min("gender_age").alias("gender_age"))
 
 
-def label_index(profiles: DataFrame) -> DataFrame:
+def domain_counts(users: DataFrame) -> DataFrame:
+    """``(uid, gender_age, domain, n)`` over labelled users: the count vectors
+    of the training vocabulary, in long form."""
+    counts = (_distinct_records(users).select("uid", F.explode("domains").alias("domain"))
+              .groupBy("uid", "domain").agg(F.count(F.lit(1)).alias("n")))
+    # A missing uid is a user like any other.
+    labels = user_labels(users).withColumnRenamed("uid", "labelled")
+    return counts.join(labels, F.col("uid").eqNullSafe(F.col("labelled"))).select("uid", "gender_age", "domain", "n")
+
+
+def label_index(users: DataFrame) -> DataFrame:
     """Labels numbered from 0 by falling user count, ties by label."""
-    counts = labelled_profiles(profiles).groupBy("gender_age").agg(F.count(F.lit(1)).alias("n_users"))
+    counts = user_labels(users).groupBy("gender_age").agg(F.count(F.lit(1)).alias("n_users"))
     # One row per label: the global window orders a handful of rows.
     w = Window.orderBy(F.col("n_users").desc(), F.col("gender_age").asc())
     return counts.select("gender_age", "n_users", (F.row_number().over(w) - 1).cast("int").alias("label_index"))
 
 
-def _labelled_visits(profiles: DataFrame) -> DataFrame:
-    return labelled_profiles(profiles).select("uid", "gender_age", F.explode("domains").alias("domain"))
-
-
-def segment_domain_relevance(profiles: DataFrame, k: int = 20) -> DataFrame:
-    """Per label, the ``k`` domains with the highest relevance a^2 / (n * T_L)."""
-    visits = _labelled_visits(profiles)
-    per_label = visits.groupBy("gender_age", "domain").agg(F.count(F.lit(1)).alias("a"))
+def segment_domain_relevance(counts: DataFrame, k: int = 20) -> DataFrame:
+    """Per label, the ``k`` domains with the highest relevance a^2 / (n * T_L), from :func:`domain_counts`."""
+    per_label = counts.groupBy("gender_age", "domain").agg(F.sum("n").alias("a"))
     per_domain = per_label.groupBy("domain").agg(F.sum("a").alias("n"))
     scored = relevance_scores(per_label.join(per_domain, "domain"), by=["gender_age"])
     return top_ranked(scored, k, [F.col("metric").desc(), F.col("domain").asc()], ["domain", "metric"],
                       by=["gender_age"])
 
 
-def domain_segment_distribution(profiles: DataFrame) -> DataFrame:
-    """Per domain and label: visits, distinct visitors and the label's share."""
-    per_user = _labelled_visits(profiles).groupBy("domain", "gender_age", "uid").agg(F.count(F.lit(1)).alias("v"))
-    per_label = per_user.groupBy("domain", "gender_age").agg(F.sum("v").alias("visits"), F.count(F.lit(1)).alias("users"))
+def domain_segment_distribution(counts: DataFrame) -> DataFrame:
+    """Per domain and label: visits, distinct visitors and the label's share, from :func:`domain_counts`."""
+    per_label = counts.groupBy("domain", "gender_age").agg(F.sum("n").alias("visits"), F.count(F.lit(1)).alias("users"))
     # A domain's window holds one row per label.
     total = F.sum("visits").over(Window.partitionBy("domain"))
     return per_label.select("domain", "gender_age", "visits", "users",
@@ -232,19 +232,19 @@ def user_visit_summary_from_tables(spark: SparkSession, tables_dir: str) -> Data
 
 
 def domain_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return domain_counts(profiles_from_tables(spark, tables_dir))
+    return domain_counts(_users(spark, tables_dir)).drop("gender_age")
 
 
 def label_index_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return label_index(profiles_from_tables(spark, tables_dir))
+    return label_index(_users(spark, tables_dir))
 
 
 def segment_domain_relevance_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segment_domain_relevance(profiles_from_tables(spark, tables_dir))
+    return segment_domain_relevance(domain_counts(_users(spark, tables_dir)))
 
 
 def domain_segment_distribution_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return domain_segment_distribution(profiles_from_tables(spark, tables_dir))
+    return domain_segment_distribution(domain_counts(_users(spark, tables_dir)))
 
 
 def visit_validation_report_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,10 +51,17 @@ def test_profiles_merge_split_users_and_drop_repeats(spark):
     assert quarantine[("u1", "repeated_row")] == 1 and quarantine[("u2", "null_visits")] == 1
 
 
+def test_reports_move_no_whole_histories(spark, sf001):
+    for report in (V.user_visit_summary_from_tables, V.domain_counts_from_tables, V.label_index_from_tables,
+                   V.segment_domain_relevance_from_tables, V.domain_segment_distribution_from_tables):
+        plan = report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert "collect_" not in plan
+
+
 def test_domain_counts_sum_to_profile_lengths(spark, sf001):
     profiles = V.profiles_from_tables(spark, sf001).where("gender_age IS NOT NULL")
     lengths = {r.uid: len(r.domains) for r in profiles.collect() if r.domains}
-    sums = {r.uid: r.s for r in V.domain_counts(profiles).groupBy("uid").agg(F.sum("n").alias("s")).collect()}
+    sums = {r.uid: r.s for r in V.domain_counts(spark.read.parquet(f"{sf001}/user_visits.parquet")).groupBy("uid").agg(F.sum("n").alias("s")).collect()}
     assert sums == lengths
 
 
