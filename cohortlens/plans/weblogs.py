@@ -209,6 +209,15 @@ def write_log_ingest(lines: DataFrame, hits_path: str, quarantine_path: str, loa
      .partitionBy("load", "reason").parquet(quarantine_path))
 
 
+def read_loads(spark: SparkSession, hits_path: str, quarantine_path: str) -> DataFrame:
+    """``(load, event_date, n_lines)`` of the tables that :func:`write_log_ingest` fills, to see what each load
+    brought; quarantined lines have no date."""
+    hits = spark.read.schema("load string, event_date date").parquet(hits_path)
+    rejected = spark.read.schema("load string, reason string").parquet(quarantine_path)
+    return (hits.unionByName(rejected.select("load", F.lit(None).cast("date").alias("event_date")))
+            .groupBy("load", "event_date").agg(F.count(F.lit(1)).alias("n_lines")))
+
+
 def daily_domain_relevance(ingested: DataFrame, members: DataFrame, k: int = 20) -> DataFrame:
     """Per day, the ``k`` domains with the highest cohort relevance
     a^2 / (n * T_day): n the day's hits on the domain, a the cohort's, T_day
