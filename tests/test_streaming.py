@@ -72,7 +72,7 @@ def _split_topic(sf_dir, folder, parts):
     return names
 
 
-@pytest.mark.parametrize("job", ["profiles", "domains", "events", "visits"])
+@pytest.mark.parametrize("job", ["profiles", "domains", "events", "visits", "quarantine"])
 def test_restart_neither_loses_nor_repeats(spark, sf001, tmp_path, job):
     staged = tmp_path / "all"
     staged.mkdir()
@@ -89,6 +89,8 @@ def test_restart_neither_loses_nor_repeats(spark, sf001, tmp_path, job):
             q = J.start_changelog_sink(J.domain_visitor_stream(records), out, ckpt, available_now=True)
         elif job == "events":
             q = J.start_visit_events(records, out, ckpt, available_now=True)
+        elif job == "quarantine":
+            q = J.start_quarantine(records, out, ckpt, available_now=True)
         else:
             q = J.start_stream_visits(records, out, ckpt, available_now=True)
         q.awaitTermination()
@@ -111,6 +113,8 @@ def test_restart_neither_loses_nor_repeats(spark, sf001, tmp_path, job):
         got = spark.read.parquet(out).select("partition", "offset", "pos", "uid", "url", "visit_time",
                                              "visit_date", "domain")
         want = J.stream_visit_events_from_tables(spark, sf001)
+    elif job == "quarantine":
+        got, want = spark.read.parquet(out), J.stream_message_quarantine_from_tables(spark, sf001)
     else:
         got, want = spark.read.parquet(out), J.stream_visits_from_tables(spark, sf001)
     assert spark_rows(got) == spark_rows(want)
