@@ -20,13 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.plans.visits import domain_profiles
-from cohortlens.session import scratch_path
+from cohortlens.session import materialized, scratch_path
 from cohortlens.sources.tables import read_table, spread
 
 LABEL = "gender_age"
 MAX_ITER = 10
 REG_PARAM = 0.001
 HELD_OUT_DIGITS = ("0", "1", "2", "3")
+REG_PARAMS = (0.0001, 0.001, 0.01, 0.1)
+FOLDS = 3
 
 
 def is_held_out(uid: Column | str = "uid") -> Column:
@@ -56,6 +58,10 @@ def training_labels(train: DataFrame) -> list[str]:
     return [r[0] for r in counts.orderBy(F.col("n").desc(), F.col(LABEL).asc()).collect()]
 
 
+def _n_domains(train: DataFrame) -> int:
+    return train.select(F.explode("domains")).distinct().count()
+
+
 @dataclass
 class TrainedSegments:
     model: PipelineModel
@@ -77,23 +83,64 @@ def predict(model: PipelineModel, profiles: DataFrame, keep: Sequence[str] = ("u
 
 def train_segment_classifier(profiles: DataFrame, model_path: str, max_iter: int = MAX_ITER,
                              reg_param: float = REG_PARAM) -> TrainedSegments:
-    """Fit on labelled non-held-out profiles, save the pipeline (overwriting)
-    to ``model_path`` and predict the labelled held-out users."""
+    """Fit on labelled non-held-out profiles, save the pipeline to the new
+    folder ``model_path`` and predict the labelled held-out users."""
     labelled = profiles.where(F.col(LABEL).isNotNull())
     train = labelled.where(~is_held_out()).persist()
     try:
         labels = training_labels(train)
-        n_domains = train.select(F.explode("domains")).distinct().count()
-        model = segment_pipeline(labels, n_domains, max_iter, reg_param).fit(train)
+        model = segment_pipeline(labels, _n_domains(train), max_iter, reg_param).fit(train)
     finally:
         train.unpersist()
     if list(model.stages[1].labels) != labels:
         raise RuntimeError("label order of the indexer and the label mapping differ")
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
     held_out = labelled.where(is_held_out())
     return TrainedSegments(model, model_path, held_out, predict(model, held_out))
 
 
+def tuning_fold(uid: str = "uid") -> Column:
+    """The fold (0 to 2) of a training user, by the last character of uid."""
+    last = F.substring(uid, -1, 1)
+    return F.when(last.isin("4", "5", "6", "7"), 0).when(last.isin("8", "9", "a", "b"), 1).otherwise(2)
+
+
+def tune_segment_classifier(profiles: DataFrame, model_path: str, reg_params: Sequence[float] = REG_PARAMS,
+                            max_iter: int = MAX_ITER) -> DataFrame:
+    """Choose the regularisation by cross-validation and save the model trained with it to the new folder ``model_path``.
+
+    Only training users take part.  Each fold is predicted by models that know
+    the other folds alone: vocabulary and labels are learned once per fold and
+    shared by all regularisations.  Returns ``(reg_param, n_users, correct,
+    chosen)``; of equally good settings the strongest regularisation is chosen.
+    """
+    spark = profiles.sparkSession
+    users = materialized(profiles.where(F.col(LABEL).isNotNull() & ~is_held_out())
+                         .select("uid", LABEL, "domains", tuning_fold().alias("fold")), "training-users")
+    correct = dict.fromkeys(reg_params, 0)
+    for fold in range(FOLDS):
+        train, test = users.where(F.col("fold") != fold), users.where(F.col("fold") == fold)
+        labels = training_labels(train)
+        if not labels:
+            continue
+        vocabulary, indexer, classifier, back = segment_pipeline(labels, _n_domains(train), max_iter).getStages()
+        features = vocabulary.fit(train)
+        rows = indexer.fit(train).transform(features.transform(train)).select("features", "label").persist()
+        try:
+            for reg_param in reg_params:
+                model = classifier.copy({classifier.regParam: reg_param}).fit(rows)
+                scored = PipelineModel([features, model, back]).transform(test)
+                correct[reg_param] += scored.where(F.col("predicted_label") == F.col(LABEL)).count()
+        finally:
+            rows.unpersist()
+    best = max(reg_params, key=lambda r: (correct[r], r))
+    n_users = users.count()
+    if n_users:
+        train_segment_classifier(profiles, model_path, max_iter, best)
+    return spark.createDataFrame([(float(r), n_users, correct[r], r == best) for r in reg_params],
+                                 "reg_param double, n_users long, correct long, chosen boolean")
+
+
 def classifier_evaluation(held_out: DataFrame, predictions: DataFrame) -> DataFrame:
     """Per true label of held-out users: support, predicted and correct counts."""
     pairs = held_out.select("uid", F.col(LABEL).alias("truth")).join(
@@ -141,6 +188,10 @@ def train_segment_classifier_from_tables(spark: SparkSession, tables_dir: str) -
     return train_from_tables(spark, tables_dir).predictions
 
 
+def tune_segment_classifier_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tune_segment_classifier(_profiles(spark, tables_dir), scratch_path(spark, "tuned-segment-model"))
+
+
 def segment_predictions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     trained = train_from_tables(spark, tables_dir)
     model = PipelineModel.load(trained.model_path)

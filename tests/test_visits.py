@@ -108,3 +108,29 @@ def test_prediction_mix_counts_and_shares(spark, sf001, trained):
     assert sum(r.labelled_users for r in mix) == profiles.where("gender_age IS NOT NULL").count()
     assert abs(sum(r.labelled_share for r in mix) - 1) < 1e-9
     assert abs(sum(r.predicted_share for r in mix if r.predicted_share is not None) - 1) < 1e-9
+
+
+def test_tuning_counts_equal_plain_pipelines_per_fold(spark, sf001, tmp_path):
+    path = str(tmp_path / "model")
+    profiles = V.domain_profiles(spark.read.parquet(f"{sf001}/user_visits.parquet")).persist()
+    rows = {r.reg_param: r for r in K.tune_segment_classifier(profiles, path).collect()}
+    users = profiles.where(F.col("gender_age").isNotNull() & ~K.is_held_out()).withColumn("fold", K.tuning_fold())
+    correct = 0
+    for fold in range(K.FOLDS):
+        train, test = users.where(F.col("fold") != fold), users.where(F.col("fold") == fold)
+        n_domains = train.select(F.explode("domains")).distinct().count()
+        model = K.segment_pipeline(K.training_labels(train), n_domains, reg_param=0.01).fit(train)
+        guessed = K.predict(model, test).withColumnRenamed("gender_age", "guess")
+        correct += test.join(guessed, "uid").where("guess = gender_age").count()
+    assert rows[0.01].correct == correct
+    assert {r.n_users for r in rows.values()} == {users.count()}
+    chosen = [r for r in rows.values() if r.chosen]
+    assert [(r.correct, r.reg_param) for r in chosen] == [max((r.correct, r.reg_param) for r in rows.values())]
+    assert PipelineModel.load(path).stages[2].getRegParam() == chosen[0].reg_param
+    profiles.unpersist()
+
+
+def test_tuning_without_training_users(spark, tmp_path):
+    none = spark.createDataFrame([], "uid string, gender_age string, domains array<string>")
+    rows = K.tune_segment_classifier(none, str(tmp_path / "model")).collect()
+    assert [(r.n_users, r.correct) for r in rows] == [(0, 0)] * 4 and sum(r.chosen for r in rows) == 1
