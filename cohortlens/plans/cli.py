@@ -30,11 +30,6 @@ def _session(args: argparse.Namespace) -> SparkSession:
     return SparkSession.builder.appName("cohortlens-" + args.job).getOrCreate()
 
 
-def _mode(args: argparse.Namespace) -> str:
-    """Outputs must not exist unless ``--overwrite`` asks to replace them."""
-    return "overwrite" if args.overwrite else "errorifexists"
-
-
 def _ints(text_value: str) -> tuple[int, ...]:
     return tuple(int(x) for x in text_value.split(",") if x.strip())
 
@@ -82,8 +77,7 @@ def _visits(spark: SparkSession, args) -> DataFrame:
 def rating_histograms_job(spark: SparkSession, args) -> None:
     from cohortlens.plans.ratings import rating_histograms
     bins = _ints(args.bins) if args.bins else None
-    sinks.write_json_object(rating_histograms(_ratings(spark, args), _films(spark, args), args.item, bins), args.out,
-                            _mode(args))
+    sinks.write_json_object(rating_histograms(_ratings(spark, args), _films(spark, args), args.item, bins), args.out)
 
 
 def latest_ratings_job(spark: SparkSession, args) -> None:
@@ -93,9 +87,8 @@ def latest_ratings_job(spark: SparkSession, args) -> None:
 
 def validate_ratings_job(spark: SparkSession, args) -> None:
     from cohortlens.plans.ratings import write_rating_validation
-    report = write_rating_validation(_ratings(spark, args), _films(spark, args), args.quarantine, args.out,
-                                     _mode(args))
-    report.write.mode(_mode(args)).json(args.report)
+    report = write_rating_validation(_ratings(spark, args), _films(spark, args), args.quarantine, args.out)
+    report.write.json(args.report)
 
 
 def similar_documents_job(spark: SparkSession, args) -> None:
@@ -103,24 +96,24 @@ def similar_documents_job(spark: SparkSession, args) -> None:
     ranks = _ints(args.ranks)
     result = similar_documents(_corpus(spark, args), _requests(spark, args), args.features, (ranks[0], ranks[1]),
                                args.lang, args.anchor)
-    result.write.mode(_mode(args)).parquet(args.out)
+    result.write.parquet(args.out)
 
 
 def recommendation_lists_job(spark: SparkSession, args) -> None:
     from cohortlens.plans.recommend import recommendation_lists, similar_documents, write_recommendation_object
     lists = recommendation_lists(similar_documents(_corpus(spark, args), _requests(spark, args), "language_idf"))
-    write_recommendation_object(lists, args.out, _mode(args))
+    write_recommendation_object(lists, args.out)
 
 
 def all_neighbors_job(spark: SparkSession, args) -> None:
     from cohortlens.plans.recommend import all_document_neighbors
-    all_document_neighbors(_corpus(spark, args), args.k).write.mode(_mode(args)).parquet(args.out)
+    all_document_neighbors(_corpus(spark, args), args.k).write.parquet(args.out)
 
 
 def validate_corpus_job(spark: SparkSession, args) -> None:
     from cohortlens.plans.corpus import write_corpus_validation
-    report = write_corpus_validation(_corpus(spark, args), args.quarantine, args.out, _mode(args))
-    report.write.mode(_mode(args)).json(args.report)
+    report = write_corpus_validation(_corpus(spark, args), args.quarantine, args.out)
+    report.write.json(args.report)
 
 
 def log_ingest_job(spark: SparkSession, args) -> None:
@@ -135,26 +128,26 @@ def domain_relevance_job(spark: SparkSession, args) -> None:
         ranked = weblogs.domain_relevance_id_weight(hits, _cohort(spark, args), args.k)
     else:
         ranked = weblogs.domain_relevance(hits, weblogs.cohort_members(_cohort(spark, args)), args.k)
-    sinks.write_ranked_tsv(ranked, args.out, "rank", ["domain", "metric"], decimal_places=20, mode=_mode(args))
+    sinks.write_ranked_tsv(ranked, args.out, "rank", ["domain", "metric"], decimal_places=20)
 
 
 def visit_domains_job(spark: SparkSession, args) -> None:
     from cohortlens.plans.visits import visit_domains
-    visit_domains(_visits(spark, args), args.mode).write.mode(_mode(args)).json(args.out)
+    visit_domains(_visits(spark, args), args.mode).write.json(args.out)
 
 
 def validate_visits_job(spark: SparkSession, args) -> None:
     from cohortlens.plans.visits import visit_quarantine, visit_validation_report
     users = _visits(spark, args)
-    visit_quarantine(users).write.mode(_mode(args)).parquet(args.quarantine)
-    visit_validation_report(users).write.mode(_mode(args)).json(args.report)
+    visit_quarantine(users).write.parquet(args.quarantine)
+    visit_validation_report(users).write.json(args.report)
 
 
 def train_segments_job(spark: SparkSession, args) -> None:
     from cohortlens.plans.classify import train_segment_classifier
     from cohortlens.plans.visits import domain_profiles
     trained = train_segment_classifier(domain_profiles(_visits(spark, args)), args.model)
-    trained.predictions.write.mode(_mode(args)).json(args.out)
+    trained.predictions.write.json(args.out)
 
 
 def score_segments_job(spark: SparkSession, args) -> None:
@@ -163,7 +156,7 @@ def score_segments_job(spark: SparkSession, args) -> None:
     from cohortlens.plans.classify import LABEL, predict
     from cohortlens.plans.visits import domain_profiles
     profiles = domain_profiles(_visits(spark, args)).where(F.col(LABEL).isNull())
-    predict(PipelineModel.load(args.model), profiles).write.mode(_mode(args)).json(args.out)
+    predict(PipelineModel.load(args.model), profiles).write.json(args.out)
 
 
 def _topic(spark: SparkSession, args) -> DataFrame:
@@ -222,7 +215,6 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohortlens", description=__doc__.splitlines()[0])
     parser.add_argument("--local", action="store_true", help="start a local session when none is active")
     parser.add_argument("--parquet", action="store_true", help="read inputs as Parquet tables")
-    parser.add_argument("--overwrite", action="store_true", help="replace outputs that already exist")
     sub = parser.add_subparsers(dest="job", required=True)
 
     def job(name, fn, help_text):

@@ -203,12 +203,11 @@ def corpus_validation(corpus: DataFrame) -> DataFrame:
     return quality.reason_counts(validate_corpus(corpus), repeats_before_checks=True)
 
 
-def write_corpus_validation(corpus: DataFrame, quarantine_path: str, clean_path: str,
-                            mode: str = "errorifexists") -> DataFrame:
+def write_corpus_validation(corpus: DataFrame, quarantine_path: str, clean_path: str) -> DataFrame:
     tagged = validate_corpus(corpus).persist()
     quality.quarantine_rows(tagged, CORPUS_COLUMNS, repeats_before_checks=True) \
-        .write.mode(mode).parquet(quarantine_path)
-    quality.clean_rows(tagged, CORPUS_COLUMNS).write.mode(mode).parquet(clean_path)
+        .write.parquet(quarantine_path)
+    quality.clean_rows(tagged, CORPUS_COLUMNS).write.parquet(clean_path)
     return quality.reason_counts(tagged, repeats_before_checks=True)
 
 

@@ -212,11 +212,11 @@ def rating_validation_report(ratings: DataFrame, films: DataFrame) -> DataFrame:
 
 
 def write_rating_validation(ratings: DataFrame, films: DataFrame, quarantine_path: str,
-                            clean_path: str, mode: str = "errorifexists") -> DataFrame:
+                            clean_path: str) -> DataFrame:
     """Write quarantined and clean ratings; returns the report."""
     tagged = validate_ratings(ratings, films).persist()
-    quality.quarantine_rows(tagged, RATING_COLUMNS).write.mode(mode).parquet(quarantine_path)
-    quality.clean_rows(tagged, RATING_COLUMNS).write.mode(mode).parquet(clean_path)
+    quality.quarantine_rows(tagged, RATING_COLUMNS).write.parquet(quarantine_path)
+    quality.clean_rows(tagged, RATING_COLUMNS).write.parquet(clean_path)
     return quality.reason_counts(tagged)
 
 

@@ -11,6 +11,7 @@ execution to broadcast a small cohort or split the partitions of hot users
 from __future__ import annotations
 
 import hashlib
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -184,37 +185,63 @@ def log_ingest(lines: DataFrame) -> DataFrame:
     return tagged.where(F.col("reason").isNull()).select("id", "event_time", "event_date", "url", "domain")
 
 
+RUNS = "load string, run long"
+
+
+def _append_load(rows: DataFrame, path: str, load: str, by: str) -> None:
+    """Append a load to the table at ``path``; it counts once it is listed under ``_loads``."""
+    run = time.time_ns()
+    (rows.withColumn("load", F.lit(load)).withColumn("run", F.lit(run))
+     .write.mode("append").partitionBy("load", "run", by).parquet(path))
+    rows.sparkSession.createDataFrame([(load, run)], RUNS).write.mode("append").parquet(f"{path}/_loads")
+
+
+def _read_loads(spark: SparkSession, path: str, columns: str, by: str) -> DataFrame:
+    """The rows of each load's last finished run."""
+    last = spark.read.schema(RUNS).parquet(f"{path}/_loads").groupBy("load").agg(F.max("run").alias("run"))
+    return spark.read.schema(f"{columns}, {RUNS}, {by}").parquet(path).join(last, ["load", "run"]).drop("run")
+
+
 def write_log_ingest(lines: DataFrame, hits_path: str, quarantine_path: str, load: str | None = None) -> None:
     """Write valid hits by ``load`` and ``event_date``, and rejected raw lines by ``load`` and ``reason``.
 
     ``load`` names the batch of lines; by default it is a digest of the names
-    of the files they come from.  Repeating a load replaces what it wrote
-    before; other loads stay, also when late lines fall on their days.
+    of the files they come from.  Repeating a load takes the place of what it
+    wrote before; other loads stay, also when late lines fall on their days.
+    Nothing is deleted: :func:`read_hits` and :func:`read_quarantine` return
+    each load's last finished run, and folders of earlier runs can be removed
+    at any time.
     """
     if not load:
         files = sorted(lines.inputFiles())
         if not files:
             raise ValueError("these lines come from no files; name the load")
         load = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
-    tagged = ingest_log_lines(lines).withColumn("load", F.lit(load))
-    (tagged.where(F.col("reason").isNull())
-     .select("id", "event_time", "url", "domain", "load", "event_date")
-     # Adaptive rebalancing groups rows by day for few files per day, and
-     # splits a day that holds a large share of the lines.
-     .hint("rebalance", "event_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load", "event_date").parquet(hits_path))
-    (tagged.where(F.col("reason").isNotNull()).select(F.col("value").alias("line"), "load", "reason")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load", "reason").parquet(quarantine_path))
+    tagged = ingest_log_lines(lines)
+    # Adaptive rebalancing groups rows by day for few files per day, and splits
+    # a day that holds a large share of the lines.
+    hits = (tagged.where(F.col("reason").isNull()).select("id", "event_time", "url", "domain", "event_date")
+            .hint("rebalance", "event_date"))
+    _append_load(hits, hits_path, load, "event_date")
+    rejected = tagged.where(F.col("reason").isNotNull()).select(F.col("value").alias("line"), "reason")
+    _append_load(rejected, quarantine_path, load, "reason")
+
+
+def read_hits(spark: SparkSession, hits_path: str) -> DataFrame:
+    """``(load, id, event_time, url, domain, event_date)`` of all loads."""
+    return _read_loads(spark, hits_path, "id long, event_time timestamp, url string, domain string", "event_date date")
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """``(load, line, reason)`` of all loads."""
+    return _read_loads(spark, quarantine_path, "line string", "reason string")
 
 
 def read_loads(spark: SparkSession, hits_path: str, quarantine_path: str) -> DataFrame:
     """``(load, event_date, n_lines)`` of the tables that :func:`write_log_ingest` fills, to see what each load
     brought; quarantined lines have no date."""
-    hits = spark.read.schema("load string, event_date date").parquet(hits_path)
-    rejected = spark.read.schema("load string, reason string").parquet(quarantine_path)
-    return (hits.unionByName(rejected.select("load", F.lit(None).cast("date").alias("event_date")))
+    rejected = read_quarantine(spark, quarantine_path).select("load", F.lit(None).cast("date").alias("event_date"))
+    return (read_hits(spark, hits_path).select("load", "event_date").unionByName(rejected)
             .groupBy("load", "event_date").agg(F.count(F.lit(1)).alias("n_lines")))
 
 

@@ -33,9 +33,9 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str,
     )
 
 
-def write_delimited(df: DataFrame, path: str, sep: str, mode: str = "errorifexists") -> None:
+def write_delimited(df: DataFrame, path: str, sep: str) -> None:
     (
-        df.write.mode(mode)
+        df.write
         .option("sep", sep)
         .option("header", "false")
         .option("nullValue", "")
@@ -56,11 +56,11 @@ def read_films_psv(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, FILMS_SCHEMA, "|", multiline=True)
 
 
-def write_ratings_tsv(ratings: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    write_delimited(ratings.select(*RATINGS_SCHEMA.fieldNames()), path, "\t", mode)
+def write_ratings_tsv(ratings: DataFrame, path: str) -> None:
+    write_delimited(ratings.select(*RATINGS_SCHEMA.fieldNames()), path, "\t")
 
 
-def write_films_psv(films: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_films_psv(films: DataFrame, path: str) -> None:
     """An empty release date is written as a missing one."""
     films = films.withColumn("release_date", F.nullif("release_date", F.lit("")))
-    write_delimited(films.select(*FILMS_SCHEMA.fieldNames()), path, "|", mode)
+    write_delimited(films.select(*FILMS_SCHEMA.fieldNames()), path, "|")

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_json_object(row: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_json_object(row: DataFrame, path: str) -> None:
     """Write a one-row DataFrame as a single JSON object in one text file."""
     row.select(F.to_json(F.struct(*row.columns)).alias("value")).coalesce(1) \
-        .write.mode(mode).text(path)
+        .write.text(path)
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    df.write.mode(mode).json(path)
+def write_json_lines(df: DataFrame, path: str) -> None:
+    df.write.json(path)
 
 
 def write_ranked_tsv(df: DataFrame, path: str, order_col: str, columns: list[str],
-                     decimal_places: int | None = None, mode: str = "errorifexists") -> None:
+                     decimal_places: int | None = None) -> None:
     """Write ``columns`` as tab-separated lines in ``order_col`` order.
 
     The frame is range-partitioned on the order column, so the part files
@@ -29,4 +29,4 @@ def write_ranked_tsv(df: DataFrame, path: str, order_col: str, columns: list[str
         cols[-1] = F.col(columns[-1]).cast(f"decimal(38,{decimal_places})").cast("string")
     line = F.concat_ws("\t", *cols).alias("value")
     df.repartitionByRange(order_col).sortWithinPartitions(order_col) \
-        .select(line).write.mode(mode).text(path)
+        .select(line).write.text(path)

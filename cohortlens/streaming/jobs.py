@@ -7,8 +7,8 @@ from its last committed offsets:
   events) use the file sink, whose commit log makes output exactly-once;
 * running aggregates (user profiles, domain counts) run as stateful
   aggregations in update mode and write each micro-batch's changed keys to a
-  change-log folder ``batch_id=<n>``; a re-run batch overwrites its own folder,
-  and the current state is the newest row per key.
+  change-log folder ``batch_id=<n>``; a re-run batch adds the same rows again,
+  and the current state is one newest row per key.
 
 The ``*_from_tables`` functions run a job over the landed topic table with an
 ``availableNow`` trigger and return the result as a batch DataFrame.
@@ -62,7 +62,7 @@ def start_file_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parqu
 
 def _changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
     return write
 
 

@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from cohortlens.plans import cli
+from cohortlens.plans.weblogs import read_hits, read_quarantine
 from cohortlens.sources import delimited
 
 
@@ -52,15 +53,15 @@ def test_similar_documents_and_lists_jobs(spark, sf001, tmp_path):
     assert obj and all(isinstance(v, list) and len(v) <= 10 for v in obj.values())
 
 
-def test_log_ingest_job_rerun_replaces_partitions(spark, sf001, tmp_path):
+def test_repeated_log_ingest_counts_once(spark, sf001, tmp_path):
     args = ["--parquet", "log-ingest", "--logs", f"{sf001}/access_log.parquet", "--out", str(tmp_path / "hits"),
             "--quarantine", str(tmp_path / "bad")]
     cli.main(args)
-    first = spark.read.parquet(str(tmp_path / "hits")).count()
+    first = read_hits(spark, str(tmp_path / "hits")).count()
     cli.main(args)
-    assert spark.read.parquet(str(tmp_path / "hits")).count() == first
+    assert read_hits(spark, str(tmp_path / "hits")).count() == first
     total = spark.read.parquet(f"{sf001}/access_log.parquet").count()
-    assert first + spark.read.parquet(str(tmp_path / "bad")).count() == total
+    assert first + read_quarantine(spark, str(tmp_path / "bad")).count() == total
 
 
 def test_train_score_and_stream_jobs(spark, sf001, tmp_path):
@@ -102,14 +103,13 @@ def test_validation_and_table_jobs(spark, sf001, tmp_path):
     assert {r.rank for r in spark.read.parquet(f"{t}/nn").collect()} == {1, 2, 3}
 
 
-def test_existing_output_is_kept_unless_overwrite(spark, sf001, tmp_path):
+def test_existing_output_is_kept(spark, sf001, tmp_path):
     import pytest
     out = str(tmp_path / "vd")
     args = ["--parquet", "visit-domains", "--visits", f"{sf001}/user_visits.parquet", "--out", out]
     cli.main(args)
     with pytest.raises(Exception):
         cli.main(args)
-    cli.main(["--overwrite"] + args)
 
 
 def test_stream_jobs(spark, sf001, tmp_path):

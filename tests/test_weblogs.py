@@ -106,10 +106,10 @@ def test_ingest_partitions_and_quarantine(spark, tmp_path):
     hits, quarantine = str(tmp_path / "hits"), str(tmp_path / "bad")
     W.write_log_ingest(lines, hits, quarantine, "first")
     W.write_log_ingest(lines, hits, quarantine, "first")
-    back = spark.read.parquet(hits)
+    back = W.read_hits(spark, hits)
     assert back.count() == 2
     assert {str(r.event_date) for r in back.collect()} == {"2025-03-01", "1970-01-02"}
-    reasons = sorted(r.reason for r in spark.read.parquet(quarantine).collect())
+    reasons = sorted(r.reason for r in W.read_quarantine(spark, quarantine).collect())
     assert reasons == ["bad_id", "bad_time", "no_domain", "no_http_url"]
 
 
@@ -118,8 +118,21 @@ def test_later_load_keeps_earlier_days(spark, tmp_path):
     W.write_log_ingest(_lines(spark, ["1 1740787358 http://a.org/", "2 1740787359 http://b.org/", "x 1 http://a.org/"]),
                        hits, quarantine, "monday")
     W.write_log_ingest(_lines(spark, ["3 1740787360 http://c.org/", "y 1 http://a.org/"]), hits, quarantine, "tuesday")
-    assert {r.id for r in spark.read.parquet(hits).collect()} == {1, 2, 3}
-    assert spark.read.parquet(quarantine).count() == 2
+    assert {r.id for r in W.read_hits(spark, hits).collect()} == {1, 2, 3}
+    assert W.read_quarantine(spark, quarantine).count() == 2
+
+
+def test_repeated_load_takes_the_place_of_its_last_finished_run(spark, tmp_path):
+    hits, quarantine = str(tmp_path / "hits"), str(tmp_path / "bad")
+    W.write_log_ingest(_lines(spark, ["1 1740787358 http://a.org/", "2 5 http://b.org/"]), hits, quarantine, "20250301")
+    W.write_log_ingest(_lines(spark, ["x 1 http://a.org/"]), hits, quarantine, "20250301")
+    assert W.read_hits(spark, hits).count() == 0
+    assert [r.reason for r in W.read_quarantine(spark, quarantine).collect()] == ["bad_id"]
+    W.write_log_ingest(_lines(spark, ["3 5 http://c.org/"]), hits, quarantine, "20250301")
+    # A run that ended before it was listed.
+    spark.createDataFrame([(4, "20250301", 2**62, "1970-01-01")], "id long, load string, run long, event_date string") \
+        .write.mode("append").partitionBy("load", "run", "event_date").parquet(hits)
+    assert [(r.load, r.id, str(r.event_date)) for r in W.read_hits(spark, hits).collect()] == [("20250301", 3, "1970-01-01")]
 
 
 def test_no_single_line_stops_a_load(spark):
