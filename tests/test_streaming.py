@@ -72,7 +72,7 @@ def _split_topic(sf_dir, folder, parts):
     return names
 
 
-@pytest.mark.parametrize("job", ["profiles", "domains", "events", "visits", "quarantine"])
+@pytest.mark.parametrize("job", ["profiles", "domains", "events", "visits", "quarantine", "predictions"])
 def test_restart_neither_loses_nor_repeats(spark, sf001, tmp_path, job):
     staged = tmp_path / "all"
     staged.mkdir()
@@ -80,6 +80,8 @@ def test_restart_neither_loses_nor_repeats(spark, sf001, tmp_path, job):
     live = tmp_path / "live"
     live.mkdir()
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    if job == "predictions":
+        trained = K.train_from_tables(spark, sf001, str(tmp_path / "model"))
 
     def run():
         records = landed_topic_stream(spark, str(live), max_files_per_trigger=1)
@@ -91,6 +93,8 @@ def test_restart_neither_loses_nor_repeats(spark, sf001, tmp_path, job):
             q = J.start_visit_events(records, out, ckpt, available_now=True)
         elif job == "quarantine":
             q = J.start_quarantine(records, out, ckpt, available_now=True)
+        elif job == "predictions":  # each start loads the saved model anew, as a restarted job does
+            q = J.start_segment_predictions(records, PipelineModel.load(trained.model_path), out, ckpt, available_now=True)
         else:
             q = J.start_stream_visits(records, out, ckpt, available_now=True)
         q.awaitTermination()
@@ -115,6 +119,10 @@ def test_restart_neither_loses_nor_repeats(spark, sf001, tmp_path, job):
         want = J.stream_visit_events_from_tables(spark, sf001)
     elif job == "quarantine":
         got, want = spark.read.parquet(out), J.stream_message_quarantine_from_tables(spark, sf001)
+    elif job == "predictions":
+        got = spark.read.json(out).select("partition", "offset", "uid", "gender_age")
+        records = drop_repeated_positions(spark.read.parquet(f"{sf001}/visit_messages.parquet"))
+        want = K.predict(trained.model, J.message_domains(decoded_visits(records)), keep=("partition", "offset", "uid"))
     else:
         got, want = spark.read.parquet(out), J.stream_visits_from_tables(spark, sf001)
     assert spark_rows(got) == spark_rows(want)
