@@ -6,9 +6,9 @@
    differ in at most 23 symbols have a chunk with at most one difference, so
    they agree on a chunk with one symbol left out: those are the join keys.
    (At a similarity of 0.8 all chunks differ twice in 1 of 10 million pairs.)
-3. For each key, its documents are linked to the first one if the signatures
-   are near enough.  That gives loose groups, wide enough to hold all links of
-   their documents.
+3. Documents that share a key are linked if their signatures are near enough,
+   directly or from one to the next.  That gives loose groups, wide enough to
+   hold all links of their documents.
 4. Inside each loose group, links are confirmed on the full shingle sets.
 """
 
@@ -31,6 +31,10 @@ CHUNKS, CHUNK = 12, 5
 SYMBOLS = CHUNKS * CHUNK
 #: Signatures that differ in more symbols than this don't put documents into one loose group.
 LOOSE = 30
+#: Bits of each symbol that travel with the join keys; symbols that differ in none of them count as equal.
+PLANES = 4
+#: Documents of a key are compared pair by pair for all keys at once, up to this many for one key.
+FEW = 32
 #: Loose groups with more documents are compared in pairs of blocks of about this size.
 BLOCK = 4000
 
@@ -101,61 +105,87 @@ def _sign(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, n long, digest binary, signature binary")
 
 
-def _near_first(signed: DataFrame) -> DataFrame:
-    """Candidate links (a, b): each document and the first one with which it shares a join key.
+def sketches(signature: np.ndarray) -> np.ndarray:
+    """One line for each of the lowest ``PLANES`` bits: that bit of all symbols of a signature in one number."""
+    places = np.uint64(1) << np.arange(SYMBOLS, dtype=np.uint64)
+    return np.stack([(signature >> np.uint16(k) & np.uint16(1)).astype(np.uint64) @ places for k in range(PLANES)])
+
+
+def near(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether sketches differ in at most ``LOOSE`` symbols."""
+    return np.bitwise_count(np.bitwise_or.reduce(x ^ y, axis=0)) <= LOOSE
+
+
+def reached(sketch: np.ndarray) -> np.ndarray:
+    """For each document, the position of the first one that near ones lead to."""
+    out = np.arange(sketch.shape[1])
+    left = out.copy()
+    while len(left):
+        start, last, left = left[0], left[:1], left[1:]
+        while len(last) and len(left):
+            x, y = sketch[:, last], sketch[:, left]
+            if len(last) <= len(left):
+                hit = np.zeros(len(left), bool)
+                for k in range(len(last)):
+                    hit |= near(x[:, k:k + 1], y)
+            else:
+                hit = np.array([near(x, y[:, k:k + 1]).any() for k in range(len(left))])
+            last, left = left[hit], left[~hit]
+            out[last] = start
+    return out
 
-    Within a batch of documents, a key's first document stands for the others,
-    so a key that very many documents share is sent on once for each batch.
-    """
-    buckets = n_buckets(signed.sparkSession)
 
-    def stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct keys with their smallest ids, and all other ids linked to those."""
-        order = np.lexsort((ids, keys))
-        keys, ids = keys[order], ids[order]
-        new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
-        first = ids[np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))] if len(keys) else ids
-        links = np.unique(np.stack([ids[first != ids], first[first != ids]], axis=1), axis=0)
-        return keys[new], ids[new], links[:, 0], links[:, 1]
+def near_links(keys: np.ndarray, ids: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links between documents that share a key, so that every near pair among them is connected."""
+    order = np.lexsort((ids, keys))
+    keys = keys[order]
+    sizes = np.diff(np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)]), len(keys)))
+    order, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+    ids, sketch = ids[order], sketch[:, order]
+    ends = np.cumsum(sizes)
+    first = np.repeat(ends - sizes, sizes)
+    hit = near(sketch, sketch[:, first])
+    links = [(np.flatnonzero(hit), first[hit])]
+    # Keys whose first document is near all others are done; so are pairs.
+    open_ = (np.bincount(first[~hit], minlength=len(first) + 1)[ends - sizes] > 0) & (sizes > 2)
+    for end, size in zip(ends[open_ & (sizes > FEW)].tolist(), sizes[open_ & (sizes > FEW)].tolist()):
+        links.append((np.arange(end - size, end), end - size + reached(sketch[:, end - size:end])))
+    at, last = np.flatnonzero(np.repeat(open_ & (sizes <= FEW), sizes)), np.repeat(ends, sizes)
+    for step in range(1, FEW):
+        at = at[at + step < last[at]]
+        hit = near(sketch[:, at], sketch[:, at + step])
+        links.append((at[hit] + step, at[hit]))
+    a, b = (ids[np.concatenate(x)] for x in zip(*links, strict=True))
+    found = np.unique(np.stack([a[a != b], b[a != b]], axis=1), axis=0)
+    return found[:, 0], found[:, 1]
+
+
+def _loose_groups(signed: DataFrame) -> DataFrame:
+    """(id, component) of the documents that have a near enough neighbour."""
+    buckets = n_buckets(signed.sparkSession)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             signature = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, SYMBOLS)
-            keys, ids, a, b = stars(join_keys(signature).ravel(), np.repeat(batch.column(0).to_numpy(), SYMBOLS))
+            keys, ids, sketch = join_keys(signature).ravel(), batch.column(0).to_numpy(), sketches(signature).T
             bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             present, at = np.unique(bucket[order], return_index=True)
-            rows = [(int(p), False, k.tobytes(), i.tobytes()) for p, k, i in zip(
-                present, np.split(keys[order], at[1:]), np.split(ids[order], at[1:]), strict=True)] if len(present) else []
-            if len(a):
-                rows.append((int(a[0]) % buckets, True, a.tobytes(), b.tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(
-                (pa.int32(), pa.bool_(), pa.binary(), pa.binary()))], names=["bucket", "linked", "a", "b"])
+            parts = np.split(order, at[1:]) if len(present) else []
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(present, pa.int32()), pa.array([keys[p].tobytes() for p in parts], pa.binary()),
+                 pa.array([ids[p // SYMBOLS].tobytes() for p in parts], pa.binary()),
+                 pa.array([sketch[p // SYMBOLS].tobytes() for p in parts], pa.binary())],
+                names=["bucket", "keys", "ids", "sketches"])
 
     def meet(rows: pa.Table) -> pa.Table:
-        linked = rows.column("linked").to_numpy()
-        a, b = ([x.as_py() for x in rows.column(c)] for c in ("a", "b"))
-        own = [np.frombuffer(b"".join(x for x, done in zip(c, linked, strict=True) if not done), t)
-               for c, t in ((a, np.uint64), (b, np.int64))]
-        _, _, x, y = stars(*own)
-        done = [np.frombuffer(b"".join(x for x, done in zip(c, linked, strict=True) if done), np.int64) for c in (a, b)]
-        return pa.table([pa.array(np.append(x, done[0])), pa.array(np.append(y, done[1]))], names=["a", "b"])
-
-    return (signed.select("id", "signature").mapInArrow(send, "bucket int, linked boolean, a binary, b binary")
-            .groupBy("bucket").applyInArrow(meet, "a long, b long").distinct())
-
-
-def _loose_groups(signed: DataFrame) -> DataFrame:
-    """(id, component) of the documents that have a near enough neighbour."""
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, SYMBOLS) for c in (2, 3))
-            yield batch.select(["a", "b"]).filter(pa.array((x != y).sum(axis=1) <= LOOSE))
+        keys, ids, sketch = (np.frombuffer(b"".join(rows.column(c).to_pylist()), t) for c, t in (
+            ("keys", np.uint64), ("ids", np.int64), ("sketches", np.uint64)))
+        return pa.table([pa.array(x) for x in near_links(keys, ids, sketch.reshape(-1, PLANES).T)], names=["a", "b"])
 
-    one = signed.select(F.col("id").alias("a"), F.col("signature").alias("x"))
-    two = signed.select(F.col("id").alias("b"), F.col("signature").alias("y"))
-    links = _near_first(signed).join(one, "a").join(two, "b").select("a", "b", "x", "y").mapInArrow(near, "a long, b long")
-    return components(links)
+    return components(signed.select("id", "signature")
+                      .mapInArrow(send, "bucket int, keys binary, ids binary, sketches binary")
+                      .groupBy("bucket").applyInArrow(meet, "a long, b long"))
 
 
 def confirmed(sets: np.ndarray, bounds: np.ndarray, similarity: float) -> np.ndarray:

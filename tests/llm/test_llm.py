@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from cohortlens.llm import (
     substrings,
     tokens,
 )
+from cohortlens.llm.words import SPACED, word_runs
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PROSE = "the quick brown fox jumps over the lazy dog while seven wise owls watch from an old oak tree at night"
@@ -120,6 +122,40 @@ def test_copies_that_meet_only_in_their_original(spark, monkeypatch):
         assert {r.id: (r.n_shingles, r.component_id) for r in found} == expected
 
 
+def test_near_duplicates_behind_documents_that_share_passages(spark):
+    """Short made-up documents with smaller ids come first for all join keys of two near duplicates."""
+    words = [f"w{i}" for i in range(400)]
+    pair = [" ".join([*words, *(f"{end}{k}" for k in range(30))]) for end in "xy"]
+    passages = [" ".join(words[i:i + 2]) for i in range(399)]
+    (_, _, found), = word_runs(pa.array([pair[0], *passages]), SPACED, lower=True)
+    signature = near_duplicates.signatures(*near_duplicates.shingles(found, 2))
+    holder = (signature[1:] == signature[0]).argmax(axis=0).reshape(near_duplicates.CHUNKS, -1)
+    r = np.random.default_rng(5)
+    docs = [(i, " ".join(passages[k] for k in r.permutation(holder[i % len(holder)]))) for i in range(60)]
+    docs += [(1000, pair[0]), (1001, pair[1])]
+    expected = exact_components(docs, 2)
+    assert expected[1001][1] == 1000
+    found = near_duplicates.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), 2).collect()
+    assert {x.id: (x.n_shingles, x.component_id) for x in found} == expected
+
+
+def test_near_links_connect_every_near_pair(monkeypatch):
+    """Documents of one key in a chain, each near the next one only, between others that are near to none."""
+    r = np.random.default_rng(6)
+    signature = r.integers(0, 2**16, (60, near_duplicates.SYMBOLS)).astype(np.uint16)
+    for k in range(3, 60, 3):
+        signature[k] = signature[k - 3]
+        signature[k, r.permutation(near_duplicates.SYMBOLS)[:20]] += 1
+    sketch, keys = near_duplicates.sketches(signature), np.repeat(np.uint64([7, 8]), [59, 1])
+    for few in (near_duplicates.FEW, 64):
+        monkeypatch.setattr(near_duplicates, "FEW", few)
+        group = np.arange(60)
+        for _ in group:
+            for a, b in zip(*near_duplicates.near_links(keys, np.arange(60), sketch), strict=True):
+                group[[a, b]] = min(group[a], group[b])
+        assert group.tolist() == [0 if k % 3 == 0 else k for k in range(60)]
+
+
 def test_near_duplicates_of_odd_rows(odd_docs):
     found = near_duplicates.near_duplicates(odd_docs).collect()
     assert len(found) == len(ODD)
