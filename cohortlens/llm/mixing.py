@@ -22,6 +22,8 @@ from cohortlens.sources.tables import read_table
 SLOTS = 4096
 #: The knapsack fills the words of about this many documents of mean size.
 SPARE = 8
+#: The knapsack is widened until it meets the budget, as long as its tables hold no more bits than this.
+BITS = 1 << 32
 
 
 def word_count(text: str | Column) -> Column:
@@ -64,29 +66,57 @@ def source_targets(sizes: DataFrame, budget: float, most: float) -> DataFrame:
 def fill(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each size to take so that the sizes add up to ``budget``, or as near below as any can.
 
-    An even share of every size comes first, from the longest down, with the
-    rounding carried on to the next; it stops a few documents short.  Bounded
-    knapsack dynamic programming over the documents still available fills that
-    rest: bit ``w`` of ``reach[i]`` says that the first ``i`` parts can add up
-    to ``w`` words.
+    An even share of every size is fixed first, and a knapsack fills the rest.
+    If it can't meet the budget, less is fixed and the knapsack gets more,
+    until it decides on all documents or its tables would outgrow ``BITS``;
+    only then may another choice come nearer.
+    """
+    words, n = int((sizes * counts).sum()), int(counts.sum())
+    goal = min(int(budget), words)
+    goal -= goal % (int(np.gcd.reduce(sizes[counts > 0])) or 1) if n else 0
+    spare, best = SPARE * words // max(1, n), np.zeros(len(sizes), np.int64)
+    found = _fill(sizes, counts, goal, spare, None)
+    while found is not None:
+        if (found * sizes).sum() >= (best * sizes).sum():
+            best = found
+        if (best * sizes).sum() == goal or spare >= goal:
+            break
+        spare = max(1, 4 * spare)
+        found = _fill(sizes, counts, goal, spare, BITS)
+    return best
+
+
+def _fill(sizes: np.ndarray, counts: np.ndarray, budget: int, spare_words: int, bits: int | None) -> np.ndarray | None:
+    """``fill`` with a knapsack of about ``spare_words``; None if its tables would hold more than ``bits``.
+
+    The even share is taken from the longest size down, with the rounding
+    carried on to the next.  Of documents too long for the knapsack, at least
+    so many are taken that the shorter ones can fill what is left.  Bounded
+    knapsack dynamic programming runs over the documents still available: bit
+    ``w`` of ``reach[i]`` says that the first ``i`` parts can add up to ``w``
+    words.
     """
     order = np.argsort(-sizes)
     taken = np.zeros(len(sizes), np.int64)
-    words = int((sizes * counts).sum())
-    aim = max(0, int(budget) - SPARE * words // max(1, int(counts.sum())))
+    words, aim = int((sizes * counts).sum()), max(0, budget - spare_words)
     seen = used = 0
     for k in order.tolist():
         if size := int(sizes[k]):
             seen += size * int(counts[k])
-            taken[k] = min(int(counts[k]), (aim * seen // words - used) // size)
+            share = max(0, aim * seen // words - used) // size
+            if size > budget - aim:
+                share = max(share, min((budget - used) // size, -((used + words - seen - budget) // size)))
+            taken[k] = min(int(counts[k]), share)
             used += int(taken[k]) * size
-    rest, spare = int(budget) - used, counts - taken
+    rest, spare = budget - used, counts - taken
     reach, mask, parts = [1], (1 << (rest + 1)) - 1, []
     for k in order.tolist():
         if not 0 < sizes[k] <= rest:
             continue
         n, step = min(int(spare[k]), rest // int(sizes[k])), 1
         while n and not reach[-1] >> rest:  # parts of 1, 2, 4, ... and the remainder make up every count
+            if bits is not None and len(reach) * rest > bits:
+                return None
             step = min(step, n)
             parts.append((k, step))
             reach.append((reach[-1] | reach[-1] << (step * int(sizes[k]))) & mask)

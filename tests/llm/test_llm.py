@@ -268,6 +268,26 @@ def test_mix_meets_its_targets(spark, odd_docs):
     assert mixing.mix(docs.limit(0), [1.0]).count() == 0
 
 
+def test_fill_of_a_source_that_few_documents_dominate():
+    def filled(sizes, counts, budget):
+        sizes, counts = np.array(sizes), np.array(counts)
+        taken = mixing.fill(sizes, counts, budget)
+        assert (taken >= 0).all() and (taken <= counts).all()
+        return int((taken * sizes).sum())
+
+    assert filled([100, 1], [1, 100], 180) == 180
+    assert filled([100, 1], [1, 170], 180) == 180
+    r = np.random.default_rng(4)
+    for _ in range(300):  # against all sums
+        sizes = np.unique(np.append(r.integers(0, 9, 3), r.integers(20, 300, 3)))
+        counts = np.where(sizes < 9, r.integers(0, 60, len(sizes)), r.integers(0, 3, len(sizes)))
+        sums = {0}
+        for size, n in zip(sizes.tolist(), counts.tolist(), strict=True):
+            sums = {x + k * size for x in sums for k in range(n + 1)}
+        budget = int(r.integers(0, max(sums) + 1))
+        assert filled(sizes, counts, budget) == max(x for x in sums if x <= budget)
+
+
 def test_language_model_beats_word_frequencies(spark, sf001, odd_docs):
     found = language_model.document_scores_from_tables(spark, sf001).collect()
     docs = {i: [*WORD.findall(lower(t)), None] for i, t in documents(spark, sf001, "text")}
