@@ -142,6 +142,8 @@ def _decide(model: LanguageFilter, min_score: float, spark: SparkSession) -> Cal
         known = shared.value
         names = np.array([*known.languages, UNKNOWN], object)
         langs, scores = [], []
+        # N-grams of dashes or quotes can be known, too, so the score does not show whether a text has letters.
+        lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
         for i, j, hashes, bounds in grams(texts):
             if not known.languages:
                 langs += [UNKNOWN] * (j - i)
@@ -149,9 +151,7 @@ def _decide(model: LanguageFilter, min_score: float, spark: SparkSession) -> Cal
                 continue
             shares = known.shares(hashes, bounds)
             best, score = shares.argmax(axis=1), shares.max(axis=1)
-            for k in np.flatnonzero(score < max(min_score, 0.5)).tolist():  # a text of known n-grams has letters
-                if score[k] < min_score or not any(c.isalpha() for c in texts[i + k].as_py() or ""):
-                    best[k] = len(known.languages)
+            best[(score < min_score) | ~lettered[i:j]] = len(known.languages)
             langs += names[best].tolist()
             scores += score.tolist()
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())],

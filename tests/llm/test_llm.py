@@ -207,6 +207,13 @@ def test_language_of_held_out_documents(spark, sf001, odd_docs):
     assert {r.of.lang for r in languages.identify(odd_docs, nothing, "of").collect()} == {"und"}
 
 
+def test_known_dashes_are_no_language(spark):
+    """Made-up texts: the dash is a common n-gram of the language, but a text of numbers and dashes has no letters."""
+    model = languages.learn(spark.createDataFrame([("one – two – three – four", "en")], "text string, lang string"))
+    docs = spark.createDataFrame([(1, "12 – 34"), (2, "two – three"), (3, None)], "doc_id long, text string")
+    assert {r.doc_id: r.of.lang for r in languages.identify(docs, model, "of").collect()} == {1: "und", 2: "en", 3: "und"}
+
+
 def test_quality_of_held_out_documents(spark, sf001, odd_docs):
     truth = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
     found = [r for r in quality.document_quality_from_tables(spark, sf001).collect() if r.held_out and r.doc_id in truth]
