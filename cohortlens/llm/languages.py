@@ -25,6 +25,8 @@ from cohortlens.sources.tables import read_table
 GRAM = 5  # bytes, with one blank before and after each word
 #: N-grams are counted by the low bits of their hash: this many counters per language and task.
 COUNTERS = 1 << 20
+#: Languages that a task counts at a time, 8 MB each.
+TOGETHER = 32
 #: An n-gram belongs to a language if it makes up this share of the language's n-grams; at most 1 / MIN_SHARE do.
 MIN_SHARE = 1e-5
 #: Texts whose corrected share of known n-grams is lower belong to no language.
@@ -78,8 +80,11 @@ class LanguageFilter:
         for k, own in enumerate(ids):
             for slot in cls._slots(own.astype(np.uint64), size, hashes):
                 masks[k // 64, slot] |= np.uint64(1 << k % 64)
-        share = np.array([np.mean(masks[k // 64] >> np.uint64(k % 64) & np.uint64(1)) for k in range(len(languages))])
-        return cls(languages, masks, share ** hashes, hashes)
+        out = cls(languages, masks, np.zeros(len(languages)), hashes)
+        # An n-gram that no language has falls on any counter, so chance hits are the share of counters that are found.
+        found = out.found(np.arange(COUNTERS, dtype=np.uint64))
+        out.chance = np.array([np.mean(found[k // 64] >> np.uint64(k % 64) & np.uint64(1)) for k in range(len(languages))])
+        return out
 
     @staticmethod
     def _slots(ids: np.ndarray, size: int, hashes: int) -> Iterator[np.ndarray]:
@@ -111,6 +116,14 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", min_share
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for name, own in totals.items():
+                ids = np.flatnonzero(own)
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(ids), pa.string()), pa.array(ids), pa.array(own[ids])],
+                                                 names=["lang", "id", "n"])
+            totals.clear()
+
         for batch in batches:
             coded = batch.column(1).dictionary_encode()
             langs, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
@@ -118,12 +131,12 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", min_share
                 owner = np.repeat(codes[i:j], np.diff(bounds))
                 for code in np.unique(codes[i:j]).tolist():
                     name, ids = langs[code], (hashes[owner == code] & np.uint64(COUNTERS - 1)).astype(np.int64)
-                    totals.setdefault(name, np.zeros(COUNTERS, np.int64))
+                    if name not in totals:
+                        if len(totals) == TOGETHER:
+                            yield from counted()
+                        totals[name] = np.zeros(COUNTERS, np.int64)
                     totals[name] += np.bincount(ids, minlength=COUNTERS)
-        for name, own in totals.items():
-            ids = np.flatnonzero(own)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([name] * len(ids), pa.string()), pa.array(ids), pa.array(own[ids])], names=["lang", "id", "n"])
+        yield from counted()
 
     counted = (labelled.filter(F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
                .mapInArrow(count, "lang string, id long, n long").groupBy("lang", "id").agg(F.sum("n").alias("n")))

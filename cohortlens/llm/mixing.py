@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cohortlens.llm.words import free_name
 from cohortlens.session import materialized
 from cohortlens.sources.tables import read_table
 
@@ -197,11 +198,12 @@ def with_copies(docs: DataFrame, weights: list[float] | DataFrame, seed: int = 0
 
     Rows with equal key and text are taken equally often.
     """
-    chosen = (mix(docs, weights, seed=seed).groupBy(F.col("doc_id").alias("of"), F.col("draw").alias("drawn"))
-              .agg(F.max("copies").alias("copies")).filter("copies > 0"))
     own = docs.drop("copies")
-    return own.join(chosen, own["doc_id"].eqNullSafe(F.col("of")) & (_draw(seed, own["doc_id"], own["text"]) == F.col("drawn"))
-                    ).drop("of", "drawn")
+    of, drawn = free_name(own, "of"), free_name(own, "drawn")
+    chosen = (mix(docs, weights, seed=seed).groupBy(F.col("doc_id").alias(of), F.col("draw").alias(drawn))
+              .agg(F.max("copies").alias("copies")).filter("copies > 0"))
+    return own.join(chosen, own["doc_id"].eqNullSafe(F.col(of)) & (_draw(seed, own["doc_id"], own["text"]) == F.col(drawn))
+                    ).drop(of, drawn)
 
 
 def _draw(seed: int, key: Column, text: Column) -> Column:

@@ -134,7 +134,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, text: str =
             yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), pa.array(bags, pa.binary())],
                                              names=["of", "label", "bag"])
 
-    rows = (docs.join(F.broadcast(chosen), F.col(key) == F.col("of")).select(text, "of", F.col("label").cast("double"))
+    rows = (docs.select(F.col(text).alias("text"), F.col(key).alias("of")).join(F.broadcast(chosen), "of")
+            .select("text", "of", F.col("label").cast("double"))
             .mapInArrow(encode, "of long, label double, bag binary").limit(sample).collect())
     rows.sort(key=lambda x: (x["of"], bytes(x["bag"])))
     network = AttentionNetwork()

@@ -41,10 +41,9 @@ class Group:
     """The words of one group of documents, in the order of their keys."""
 
     def __init__(self, docs: pa.Table, key: str, text: str) -> None:
-        ids = docs.column(key).to_pandas()
-        self.order = np.argsort(ids.to_numpy(np.float64, na_value=np.inf), kind="stable")
-        self.docs = docs.take(pa.array(self.order))
-        ids = self.docs.column(key).fill_null(2**63 - 1).to_numpy()
+        ids = docs.column(key).cast(pa.int64()).fill_null(2**63 - 1).to_numpy()
+        self.order = np.argsort(ids, kind="stable")
+        self.docs, ids = docs.take(pa.array(self.order)), ids[self.order]
         space, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
         texts = pc.fill_null(self.docs.column(text).combine_chunks().cast(pa.large_string()), "")
         # With a blank after each text, every word has a byte behind it that belongs to the text.
