@@ -19,6 +19,7 @@ from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.plans.models import load_model, save_model
 from cohortlens.plans.visits import domain_profiles
 from cohortlens.session import materialized, scratch_path
 from cohortlens.sources.tables import read_table, spread
@@ -82,11 +83,12 @@ def predict(model: PipelineModel, profiles: DataFrame, keep: Sequence[str] = ("u
 
 
 def train_segment_classifier(profiles: DataFrame, model_path: str, max_iter: int = MAX_ITER,
-                             reg_param: float = REG_PARAM) -> TrainedSegments:
-    """Fit on labelled non-held-out profiles, save the pipeline to the new
-    folder ``model_path`` and predict the labelled held-out users."""
+                             reg_param: float = REG_PARAM, hold_out: bool = True) -> TrainedSegments:
+    """Fit on labelled non-held-out profiles, save the pipeline as the version
+    in use of the model store ``model_path`` and predict the labelled held-out
+    users.  Without ``hold_out`` these are learned from, too."""
     labelled = profiles.where(F.col(LABEL).isNotNull())
-    train = labelled.where(~is_held_out()).persist()
+    train = (labelled.where(~is_held_out()) if hold_out else labelled).persist()
     try:
         labels = training_labels(train)
         model = segment_pipeline(labels, _n_domains(train), max_iter, reg_param).fit(train)
@@ -94,7 +96,7 @@ def train_segment_classifier(profiles: DataFrame, model_path: str, max_iter: int
         train.unpersist()
     if list(model.stages[1].labels) != labels:
         raise RuntimeError("label order of the indexer and the label mapping differ")
-    model.save(model_path)
+    save_model(model, model_path)
     held_out = labelled.where(is_held_out())
     return TrainedSegments(model, model_path, held_out, predict(model, held_out))
 
@@ -107,7 +109,7 @@ def tuning_fold(uid: str = "uid") -> Column:
 
 def tune_segment_classifier(profiles: DataFrame, model_path: str, reg_params: Sequence[float] = REG_PARAMS,
                             max_iter: int = MAX_ITER) -> DataFrame:
-    """Choose the regularisation by cross-validation and save the model trained with it to the new folder ``model_path``.
+    """Choose the regularisation by cross-validation and save the model trained with it to the store ``model_path``.
 
     Only training users take part.  Each fold is predicted by models that know
     the other folds alone: vocabulary and labels are learned once per fold and
@@ -194,7 +196,7 @@ def tune_segment_classifier_from_tables(spark: SparkSession, tables_dir: str) ->
 
 def segment_predictions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     trained = train_from_tables(spark, tables_dir)
-    model = PipelineModel.load(trained.model_path)
+    model = load_model(spark, trained.model_path)
     return predict(model, _profiles(spark, tables_dir).where(F.col(LABEL).isNull()))
 
 
@@ -205,12 +207,12 @@ def classifier_evaluation_from_tables(spark: SparkSession, tables_dir: str) -> D
 
 def model_round_trip_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     trained = train_from_tables(spark, tables_dir)
-    reloaded = PipelineModel.load(trained.model_path)
+    reloaded = load_model(spark, trained.model_path)
     return predict(reloaded, trained.held_out)
 
 
 def segment_prediction_mix_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     trained = train_from_tables(spark, tables_dir)
     profiles = _profiles(spark, tables_dir)
-    scored = predict(PipelineModel.load(trained.model_path), profiles.where(F.col(LABEL).isNull()))
+    scored = predict(load_model(spark, trained.model_path), profiles.where(F.col(LABEL).isNull()))
     return segment_prediction_mix(profiles.where(F.col(LABEL).isNotNull()), scored)

@@ -116,6 +116,13 @@ def validate_corpus_job(spark: SparkSession, args) -> None:
     report.write.json(args.report)
 
 
+def load_json_job(spark: SparkSession, args) -> None:
+    from cohortlens.sources import schemas
+    from cohortlens.sources.json_lines import load_json_lines
+    schema = {"visits": schemas.VISITS_SCHEMA, "corpus": schemas.CORPUS_SCHEMA, "cohort": schemas.COHORT_SCHEMA}[args.kind]
+    print(load_json_lines(spark, args.source, schema, args.out))
+
+
 def log_ingest_job(spark: SparkSession, args) -> None:
     from cohortlens.plans.weblogs import write_log_ingest
     write_log_ingest(_lines(spark, args), args.out, args.quarantine)
@@ -151,12 +158,11 @@ def train_segments_job(spark: SparkSession, args) -> None:
 
 
 def score_segments_job(spark: SparkSession, args) -> None:
-    from pyspark.ml import PipelineModel
-
     from cohortlens.plans.classify import LABEL, predict
+    from cohortlens.plans.models import load_model
     from cohortlens.plans.visits import domain_profiles
     profiles = domain_profiles(_visits(spark, args)).where(F.col(LABEL).isNull())
-    predict(PipelineModel.load(args.model), profiles).write.json(args.out)
+    predict(load_model(spark, args.model), profiles).write.json(args.out)
 
 
 def _topic(spark: SparkSession, args) -> DataFrame:
@@ -174,11 +180,16 @@ def _await(query, args) -> None:
 
 
 def score_stream_job(spark: SparkSession, args) -> None:
-    from pyspark.ml import PipelineModel
-
-    from cohortlens.streaming.jobs import start_segment_predictions, start_segment_publisher
+    from cohortlens.plans.models import load_model
+    from cohortlens.streaming.jobs import start_latest_predictions, start_segment_predictions, start_segment_publisher
     from cohortlens.streaming.topic import kafka_sink_options
-    model = PipelineModel.load(args.model)
+    if args.follow_model:
+        if args.publish != "folder":
+            raise SystemExit("--follow-model publishes to a folder")
+        _await(start_latest_predictions(_topic(spark, args), args.model, args.out, args.checkpoint,
+                                        available_now=args.available_now, interval=args.interval), args)
+        return
+    model = load_model(spark, args.model)
     if args.publish == "folder":
         query = start_segment_predictions(_topic(spark, args), model, args.out, args.checkpoint,
                                           available_now=args.available_now, interval=args.interval)
@@ -258,6 +269,11 @@ def build_parser() -> argparse.ArgumentParser:
     for name in ("--corpus", "--out", "--quarantine", "--report"):
         p.add_argument(name, required=True)
 
+    p = job("load-json", load_json_job, "load JSON lines into a table that keeps the text of broken lines")
+    p.add_argument("kind", choices=["visits", "corpus", "cohort"])
+    for name in ("--source", "--out"):
+        p.add_argument(name, required=True)
+
     p = job("log-ingest", log_ingest_job, "typed hits partitioned by day, quarantining bad lines")
     for name in ("--logs", "--out", "--quarantine"):
         p.add_argument(name, required=True)
@@ -301,6 +317,7 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--publish", choices=["folder", "kafka", "console"], default="folder",
                    help="where predictions go: --out is a folder, or the output topic for kafka")
     p.add_argument("--interval", default="10 seconds")
+    p.add_argument("--follow-model", action="store_true", help="take up models trained later, between two batches")
     stream_args(p)
 
     p = job("stream", stream_job, "land, quarantine, profile or count the visit stream")

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cohortlens.functions.time import timestamp_from_millis, utc_date_of_millis
 from cohortlens.functions.urls import log_domains_of, with_log_domain
 from cohortlens.plans.classify import predict, train_from_tables
+from cohortlens.plans.models import current_version, load_model
 from cohortlens.session import scratch_path
 from cohortlens.streaming.decode import decoded_visits, quarantined_messages
 from cohortlens.streaming.topic import landed_topic_stream
@@ -107,6 +108,43 @@ def start_segment_predictions(records: DataFrame, model: PipelineModel, path: st
                            available_now=available_now, interval=interval)
 
 
+def start_latest_predictions(records: DataFrame, store: str, path: str, checkpoint: str, available_now: bool = False,
+                             interval: str | None = SCORING_INTERVAL) -> StreamingQuery:
+    """Score every message with the model that is in use when its batch starts.
+
+    A model saved to the store while the stream runs labels the batches after
+    it.  Each batch adds its rows to ``path/batch_id=<n>`` with the number of
+    the model; ``value`` is the published JSON.  A batch that a restart repeats
+    is written again, maybe by a newer model: :func:`latest_predictions` returns
+    every message once.
+    """
+    in_use: dict[str, PipelineModel] = {}
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        found = current_version(batch.sparkSession, store)
+        if found is None:
+            raise ValueError(f"no complete model in {store}")
+        version, folder = found
+        if folder not in in_use:
+            in_use.clear()
+            in_use[folder] = PipelineModel.load(folder)
+        scored = predict(in_use[folder], message_domains(batch), keep=("partition", "offset", "uid"))
+        scored.select("partition", "offset", "uid", "gender_age", F.lit(version).alias("model_version"),
+                      F.to_json(F.struct("uid", "gender_age")).alias("value"), F.current_timestamp().alias("scored_at")
+                      ).write.mode("append").parquet(f"{path}/batch_id={batch_id}")
+
+    writer = decoded_visits(records).writeStream.option("checkpointLocation", checkpoint).foreachBatch(score)
+    return _trigger(writer, available_now, interval).start()
+
+
+def latest_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """(partition, offset, uid, gender_age, model_version) of every scored message; of repeated ones the first written."""
+    row = F.struct("uid", "gender_age", "model_version")
+    return (spark.read.parquet(path).groupBy("partition", "offset")
+            .agg(F.min_by(row, F.struct("batch_id", "scored_at", "model_version")).alias("x"))
+            .select("partition", "offset", "x.*"))
+
+
 def start_segment_publisher(records: DataFrame, model: PipelineModel, checkpoint: str, sink: str = "console",
                             options: dict[str, str] | None = None, available_now: bool = False,
                             interval: str | None = SCORING_INTERVAL) -> StreamingQuery:
@@ -176,7 +214,7 @@ def stream_message_quarantine_from_tables(spark: SparkSession, tables_dir: str)
 
 
 def stream_segment_predictions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = PipelineModel.load(train_from_tables(spark, tables_dir).model_path)
+    model = load_model(spark, train_from_tables(spark, tables_dir).model_path)
     out = scratch_path(spark, "stream-predictions")
     _run(start_segment_predictions(_records(spark, tables_dir), model, f"{out}/data", f"{out}/checkpoint",
                                    available_now=True))

@@ -2,11 +2,11 @@
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from cohortlens.plans import classify as K
 from cohortlens.plans import reference_sql
+from cohortlens.plans.models import load_model
 from cohortlens.sources.schemas import TOPIC_RECORD_SCHEMA
 from cohortlens.streaming import jobs as J
 from cohortlens.streaming.decode import classify_records, decoded_visits, drop_repeated_positions
@@ -94,7 +94,7 @@ def test_restart_neither_loses_nor_repeats(spark, sf001, tmp_path, job):
         elif job == "quarantine":
             q = J.start_quarantine(records, out, ckpt, available_now=True)
         elif job == "predictions":  # each start loads the saved model anew, as a restarted job does
-            q = J.start_segment_predictions(records, PipelineModel.load(trained.model_path), out, ckpt, available_now=True)
+            q = J.start_segment_predictions(records, load_model(spark, trained.model_path), out, ckpt, available_now=True)
         else:
             q = J.start_stream_visits(records, out, ckpt, available_now=True)
         q.awaitTermination()
@@ -130,7 +130,7 @@ def test_restart_neither_loses_nor_repeats(spark, sf001, tmp_path, job):
 
 def test_stream_predictions_equal_batch_scoring(spark, sf001, tmp_path):
     trained = K.train_from_tables(spark, sf001, str(tmp_path / "model"))
-    model = PipelineModel.load(trained.model_path)
+    model = load_model(spark, trained.model_path)
     records = landed_topic_stream(spark, sf001, "visit_messages.parquet")
     q = J.start_segment_predictions(records, model, str(tmp_path / "out"), str(tmp_path / "ckpt"),
                                     available_now=True)

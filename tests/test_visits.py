@@ -1,12 +1,12 @@
 """Browsing-history reports against SQL, and the classifier by its behaviour."""
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from cohortlens.plans import classify as K
 from cohortlens.plans import reference_sql
 from cohortlens.plans import visits as V
+from cohortlens.plans.models import load_model
 from cohortlens.sources.schemas import VISITS_SCHEMA
 from tests.oracle import assert_same_rows, duck_connection
 
@@ -86,7 +86,7 @@ def test_classifier_quality_and_labels(spark, sf001, trained):
 
 def test_model_round_trip_and_batch_law(spark, trained):
     before = {r.uid: r.gender_age for r in trained.predictions.collect()}
-    reloaded = PipelineModel.load(trained.model_path)
+    reloaded = load_model(spark, trained.model_path)
     after = {r.uid: r.gender_age for r in K.predict(reloaded, trained.held_out).collect()}
     assert after == before
     # A made-up unlabelled user who visited exactly what a held-out user visited.
@@ -102,7 +102,7 @@ def test_model_round_trip_and_batch_law(spark, trained):
 def test_prediction_mix_counts_and_shares(spark, sf001, trained):
     profiles = V.profiles_from_tables(spark, sf001)
     unlabelled = profiles.where("gender_age IS NULL")
-    scored = K.predict(PipelineModel.load(trained.model_path), unlabelled)
+    scored = K.predict(load_model(spark, trained.model_path), unlabelled)
     mix = K.segment_prediction_mix(profiles.where("gender_age IS NOT NULL"), scored).collect()
     assert sum(r.predicted_users for r in mix) == unlabelled.count()
     assert sum(r.labelled_users for r in mix) == profiles.where("gender_age IS NOT NULL").count()
@@ -126,7 +126,7 @@ def test_tuning_counts_equal_plain_pipelines_per_fold(spark, sf001, tmp_path):
     assert {r.n_users for r in rows.values()} == {users.count()}
     chosen = [r for r in rows.values() if r.chosen]
     assert [(r.correct, r.reg_param) for r in chosen] == [max((r.correct, r.reg_param) for r in rows.values())]
-    assert PipelineModel.load(path).stages[2].getRegParam() == chosen[0].reg_param
+    assert load_model(spark, path).stages[2].getRegParam() == chosen[0].reg_param
     profiles.unpersist()
 
 
