@@ -95,12 +95,21 @@ def domain_relevance(hits: DataFrame, members: DataFrame, k: int = DEFAULT_TOP_D
         return domain_relevance_id_weight(hits, cohort, k)
     if weight is not None:
         raise ValueError(f"unknown weight {weight!r}")
+    return top_domains(domain_totals(hits, members), k)
+
+
+def domain_totals(hits: DataFrame, members: DataFrame) -> DataFrame:
+    """``(domain, n, a)``: all hits and those of the cohort.  Totals of separate logs add up."""
     per_user = hits.groupBy("domain", "id").agg(F.count(F.lit(1)).alias("n"))
     flagged = per_user.join(members.withColumn("member", F.lit(True)), "id", "left")
-    per_domain = flagged.groupBy("domain").agg(
+    return flagged.groupBy("domain").agg(
         F.sum("n").alias("n"),
         F.sum(F.when(F.col("member"), F.col("n")).otherwise(0)).alias("a"))
-    return top_ranked(relevance_scores(per_domain), k, [F.col("metric").desc(), F.col("domain").asc()],
+
+
+def top_domains(totals: DataFrame, k: int = DEFAULT_TOP_DOMAINS) -> DataFrame:
+    """The ``k`` most relevant domains by :func:`domain_totals`."""
+    return top_ranked(relevance_scores(totals), k, [F.col("metric").desc(), F.col("domain").asc()],
                       ["domain", "metric"])
 
 
@@ -188,18 +197,18 @@ def log_ingest(lines: DataFrame) -> DataFrame:
 RUNS = "load string, run long"
 
 
-def _append_load(rows: DataFrame, path: str, load: str, by: str) -> None:
+def append_load(rows: DataFrame, path: str, load: str, *by: str) -> None:
     """Append a load to the table at ``path``; it counts once it is listed under ``_loads``."""
     run = time.time_ns()
     (rows.withColumn("load", F.lit(load)).withColumn("run", F.lit(run))
-     .write.mode("append").partitionBy("load", "run", by).parquet(path))
+     .write.mode("append").partitionBy("load", "run", *by).parquet(path))
     rows.sparkSession.createDataFrame([(load, run)], RUNS).write.mode("append").parquet(f"{path}/_loads")
 
 
-def _read_loads(spark: SparkSession, path: str, columns: str, by: str) -> DataFrame:
+def finished_loads(spark: SparkSession, path: str, columns: str, *by: str) -> DataFrame:
     """The rows of each load's last finished run."""
     last = spark.read.schema(RUNS).parquet(f"{path}/_loads").groupBy("load").agg(F.max("run").alias("run"))
-    return spark.read.schema(f"{columns}, {RUNS}, {by}").parquet(path).join(last, ["load", "run"]).drop("run")
+    return spark.read.schema(", ".join([columns, RUNS, *by])).parquet(path).join(last, ["load", "run"]).drop("run")
 
 
 def write_log_ingest(lines: DataFrame, hits_path: str, quarantine_path: str, load: str | None = None) -> None:
@@ -222,19 +231,19 @@ def write_log_ingest(lines: DataFrame, hits_path: str, quarantine_path: str, loa
     # a day that holds a large share of the lines.
     hits = (tagged.where(F.col("reason").isNull()).select("id", "event_time", "url", "domain", "event_date")
             .hint("rebalance", "event_date"))
-    _append_load(hits, hits_path, load, "event_date")
+    append_load(hits, hits_path, load, "event_date")
     rejected = tagged.where(F.col("reason").isNotNull()).select(F.col("value").alias("line"), "reason")
-    _append_load(rejected, quarantine_path, load, "reason")
+    append_load(rejected, quarantine_path, load, "reason")
 
 
 def read_hits(spark: SparkSession, hits_path: str) -> DataFrame:
     """``(load, id, event_time, url, domain, event_date)`` of all loads."""
-    return _read_loads(spark, hits_path, "id long, event_time timestamp, url string, domain string", "event_date date")
+    return finished_loads(spark, hits_path, "id long, event_time timestamp, url string, domain string", "event_date date")
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """``(load, line, reason)`` of all loads."""
-    return _read_loads(spark, quarantine_path, "line string", "reason string")
+    return finished_loads(spark, quarantine_path, "line string", "reason string")
 
 
 def read_loads(spark: SparkSession, hits_path: str, quarantine_path: str) -> DataFrame:

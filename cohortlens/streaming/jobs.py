@@ -191,11 +191,11 @@ def start_visit_events(records: DataFrame, path: str, checkpoint: str, **trigger
 
 # --- final results from the landed topic table -------------------------------
 
-def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed_topic_stream(spark, tables_dir, f"{TOPIC_TABLE}.parquet")
 
 
-def _run(query: StreamingQuery) -> None:
+def wait_for_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -203,20 +203,20 @@ def _run(query: StreamingQuery) -> None:
 
 def stream_visits_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "stream-visits")
-    _run(start_stream_visits(_records(spark, tables_dir), f"{out}/data", f"{out}/checkpoint", available_now=True))
+    wait_for_end(start_stream_visits(topic_records(spark, tables_dir), f"{out}/data", f"{out}/checkpoint", available_now=True))
     return spark.read.parquet(f"{out}/data")
 
 
 def stream_message_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "stream-quarantine")
-    _run(start_quarantine(_records(spark, tables_dir), f"{out}/data", f"{out}/checkpoint", available_now=True))
+    wait_for_end(start_quarantine(topic_records(spark, tables_dir), f"{out}/data", f"{out}/checkpoint", available_now=True))
     return spark.read.parquet(f"{out}/data")
 
 
 def stream_segment_predictions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = load_model(spark, train_from_tables(spark, tables_dir).model_path)
     out = scratch_path(spark, "stream-predictions")
-    _run(start_segment_predictions(_records(spark, tables_dir), model, f"{out}/data", f"{out}/checkpoint",
+    wait_for_end(start_segment_predictions(topic_records(spark, tables_dir), model, f"{out}/data", f"{out}/checkpoint",
                                    available_now=True))
     return spark.read.schema("partition int, offset long, uid string, gender_age string, value string") \
         .json(f"{out}/data").select("partition", "offset", "uid", "gender_age")
@@ -224,7 +224,7 @@ def stream_segment_predictions_from_tables(spark: SparkSession, tables_dir: str)
 
 def stream_user_profiles_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "stream-profiles")
-    _run(start_changelog_sink(user_profiles_stream(_records(spark, tables_dir)), f"{out}/log",
+    wait_for_end(start_changelog_sink(user_profiles_stream(topic_records(spark, tables_dir)), f"{out}/log",
                               f"{out}/checkpoint", available_now=True))
     state = latest_rows(spark, f"{out}/log", ["uid"])
     return state.select("uid", F.array_sort("domains").alias("domains"), "n_messages")
@@ -232,7 +232,7 @@ def stream_user_profiles_from_tables(spark: SparkSession, tables_dir: str) -> Da
 
 def stream_domain_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "stream-domains")
-    _run(start_changelog_sink(domain_visitor_stream(_records(spark, tables_dir)), f"{out}/log",
+    wait_for_end(start_changelog_sink(domain_visitor_stream(topic_records(spark, tables_dir)), f"{out}/log",
                               f"{out}/checkpoint", available_now=True))
     state = latest_rows(spark, f"{out}/log", ["domain", "uid"])
     return state.groupBy("domain").agg(F.sum("visits").alias("visits"), F.count(F.lit(1)).alias("users"))
@@ -240,6 +240,6 @@ def stream_domain_counts_from_tables(spark: SparkSession, tables_dir: str) -> Da
 
 def stream_visit_events_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "stream-visit-events")
-    _run(start_visit_events(_records(spark, tables_dir), f"{out}/data", f"{out}/checkpoint", available_now=True))
+    wait_for_end(start_visit_events(topic_records(spark, tables_dir), f"{out}/data", f"{out}/checkpoint", available_now=True))
     return spark.read.parquet(f"{out}/data").select(
         "partition", "offset", "pos", "uid", "url", "visit_time", "visit_date", "domain")
