@@ -35,8 +35,10 @@ LOOSE = 30
 PLANES = 4
 #: Documents of a key are compared pair by pair for all keys at once, up to this many for one key.
 FEW = 32
-#: Loose groups with more documents are compared in pairs of blocks of about this size.
+#: Loose groups with more documents, or more shingles, are compared in pairs of blocks of about this size.
 BLOCK = 4000
+#: A task that compares two such blocks needs about half a gigabyte.
+BLOCK_SHINGLES = 3_000_000
 
 _R = np.random.default_rng(11)
 _TURN = _R.integers(0, 2**32, SYMBOLS, dtype=np.uint64).astype(np.uint32)
@@ -235,7 +237,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, tex
     same = materialized(some.groupBy("n", "digest").agg(F.min("id").alias("id"), F.first("signature").alias("signature")),
                         "distinct-sets")
     loose = materialized(_loose_groups(same), "loose-groups")
-    parts = loose.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    parts = loose.join(same.select("id", "n"), "id").groupBy("component").agg(
+        F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("parts"))
     members = (loose.join(parts, "component")
                .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

@@ -116,8 +116,10 @@ def test_copies_that_meet_only_in_their_original(spark, monkeypatch):
             for i in range(20)] + [(99, " ".join(words))]
     expected = exact_components(docs, 2)
     assert {c for _, c in expected.values()} == {0}
-    for block in (near_duplicates.BLOCK, 6):  # the second compares the group in pairs of blocks
+    # The second and third compare the group in pairs of blocks, because of its documents and its shingles.
+    for block, shingles in ((near_duplicates.BLOCK, near_duplicates.BLOCK_SHINGLES), (6, 10**6), (4000, 1000)):
         monkeypatch.setattr(near_duplicates, "BLOCK", block)
+        monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", shingles)
         found = near_duplicates.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), 2).collect()
         assert {r.id: (r.n_shingles, r.component_id) for r in found} == expected
 
