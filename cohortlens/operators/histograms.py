@@ -18,13 +18,6 @@ def value_counts(df: DataFrame, value: str, n: str = "n") -> DataFrame:
     return df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias(n))
 
 
-def ordered_counts(counts: DataFrame, value: str, n: str) -> Column:
-    """Aggregate expression packing ``(value, n)`` rows into the ``n`` array in
-    ascending ``value`` order.  Use on an already-counted, small frame."""
-    packed = F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"), F.col(n).alias("n"))))
-    return F.transform(packed, lambda x: x["n"])
-
-
 def binned_counts(value: Column | str, bins: Sequence[int]) -> list[Column]:
     """One ``count_if`` aggregate per bin value."""
     v = F.col(value) if isinstance(value, str) else value

@@ -2,11 +2,11 @@
 
 from cohortlens.sources.tables import read_table, table_path
 from cohortlens.sources.schemas import (
-    CORPUS_SCHEMA, FILMS_SCHEMA, MESSAGE_SCHEMA, RATINGS_SCHEMA, REQUESTS_SCHEMA,
+    CORPUS_SCHEMA, FILMS_SCHEMA, RATINGS_SCHEMA, REQUESTS_SCHEMA,
     TOPIC_RECORD_SCHEMA, VISIT_SCHEMA, VISITS_SCHEMA,
 )
 
 __all__ = [
-    "read_table", "table_path", "CORPUS_SCHEMA", "FILMS_SCHEMA", "MESSAGE_SCHEMA",
+    "read_table", "table_path", "CORPUS_SCHEMA", "FILMS_SCHEMA",
     "RATINGS_SCHEMA", "REQUESTS_SCHEMA", "TOPIC_RECORD_SCHEMA", "VISIT_SCHEMA", "VISITS_SCHEMA",
 ]

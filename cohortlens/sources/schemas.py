@@ -39,12 +39,6 @@ VISITS_SCHEMA = T.StructType([
     T.StructField("visits", T.ArrayType(VISIT_SCHEMA)),
 ])
 
-# The JSON body of one message on the visits topic.
-MESSAGE_SCHEMA = T.StructType([
-    T.StructField("uid", T.StringType()),
-    T.StructField("visits", T.ArrayType(VISIT_SCHEMA)),
-])
-
 # The record layout of a message-bus topic (as the Kafka source produces it).
 TOPIC_RECORD_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),

@@ -12,10 +12,6 @@ def write_json_object(row: DataFrame, path: str) -> None:
         .write.text(path)
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
-    df.write.json(path)
-
-
 def write_ranked_tsv(df: DataFrame, path: str, order_col: str, columns: list[str],
                      decimal_places: int | None = None) -> None:
     """Write ``columns`` as tab-separated lines in ``order_col`` order.
