@@ -37,7 +37,7 @@ def test_batches_and_restarts_change_nothing_and_idle_users_are_forgotten(spark,
         land(spark, landed, offset)
         path, query = run("steps")
     results.append(profile_predictions(spark, path))
-    # Of the users' profiles only bob's second and cy's are left in the state.
+    # Left in the state are bob's second profile with its domains, and cy's without any; ann's two rows are gone.
     kept = [o.numRowsTotal for p in query.recentProgress for o in p.stateOperators if o.operatorName.startswith("transformWithState")]
     results.append(profile_predictions(spark, run("at-once")[0]))
     for found in results:
@@ -45,4 +45,4 @@ def test_batches_and_restarts_change_nothing_and_idle_users_are_forgotten(spark,
         assert {x[:2] for x in got} == {("ann", 3), ("ann", 1), ("bob", 1), ("cy", 1)} and found.count() == 5
         assert {("ann", 3, "M"), ("ann", 1, "F"), ("bob", 1, "M"), ("bob", 1, "F")} <= got
     assert results[0].exceptAll(results[1]).isEmpty()
-    assert kept and kept[-1] <= 6, kept
+    assert kept[-1] == 3
