@@ -165,11 +165,11 @@ def score_segments_job(spark: SparkSession, args) -> None:
     predict(load_model(spark, args.model), profiles).write.json(args.out)
 
 
-def _topic(spark: SparkSession, args) -> DataFrame:
+def _topic(spark: SparkSession, args, appends: bool = True) -> DataFrame:
     from cohortlens.streaming.topic import kafka_stream, landed_topic_stream
     if args.kafka_servers:
         return kafka_stream(spark, args.kafka_servers, args.topic)
-    return landed_topic_stream(spark, args.landed, args.glob)
+    return landed_topic_stream(spark, args.landed, args.glob, appends=appends)
 
 
 def _await(query, args) -> None:
@@ -205,7 +205,7 @@ def score_stream_job(spark: SparkSession, args) -> None:
 
 def stream_job(spark: SparkSession, args) -> None:
     from cohortlens.streaming import jobs
-    records = _topic(spark, args)
+    records = _topic(spark, args, appends=args.kind in ("visits", "quarantine", "events"))
     trigger = {"available_now": args.available_now, "interval": args.interval}
     if args.kind == "visits":
         query = jobs.start_stream_visits(records, args.out, args.checkpoint, **trigger)

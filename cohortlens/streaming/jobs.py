@@ -191,8 +191,8 @@ def start_visit_events(records: DataFrame, path: str, checkpoint: str, **trigger
 
 # --- final results from the landed topic table -------------------------------
 
-def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landed_topic_stream(spark, tables_dir, f"{TOPIC_TABLE}.parquet")
+def topic_records(spark: SparkSession, tables_dir: str, appends: bool = False) -> DataFrame:
+    return landed_topic_stream(spark, tables_dir, f"{TOPIC_TABLE}.parquet", appends=appends)
 
 
 def wait_for_end(query: StreamingQuery) -> None:
@@ -203,20 +203,20 @@ def wait_for_end(query: StreamingQuery) -> None:
 
 def stream_visits_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "stream-visits")
-    wait_for_end(start_stream_visits(topic_records(spark, tables_dir), f"{out}/data", f"{out}/checkpoint", available_now=True))
+    wait_for_end(start_stream_visits(topic_records(spark, tables_dir, appends=True), f"{out}/data", f"{out}/checkpoint", available_now=True))
     return spark.read.parquet(f"{out}/data")
 
 
 def stream_message_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "stream-quarantine")
-    wait_for_end(start_quarantine(topic_records(spark, tables_dir), f"{out}/data", f"{out}/checkpoint", available_now=True))
+    wait_for_end(start_quarantine(topic_records(spark, tables_dir, appends=True), f"{out}/data", f"{out}/checkpoint", available_now=True))
     return spark.read.parquet(f"{out}/data")
 
 
 def stream_segment_predictions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = load_model(spark, train_from_tables(spark, tables_dir).model_path)
     out = scratch_path(spark, "stream-predictions")
-    wait_for_end(start_segment_predictions(topic_records(spark, tables_dir), model, f"{out}/data", f"{out}/checkpoint",
+    wait_for_end(start_segment_predictions(topic_records(spark, tables_dir, appends=True), model, f"{out}/data", f"{out}/checkpoint",
                                    available_now=True))
     return spark.read.schema("partition int, offset long, uid string, gender_age string, value string") \
         .json(f"{out}/data").select("partition", "offset", "uid", "gender_age")
@@ -240,6 +240,6 @@ def stream_domain_counts_from_tables(spark: SparkSession, tables_dir: str) -> Da
 
 def stream_visit_events_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "stream-visit-events")
-    wait_for_end(start_visit_events(topic_records(spark, tables_dir), f"{out}/data", f"{out}/checkpoint", available_now=True))
+    wait_for_end(start_visit_events(topic_records(spark, tables_dir, appends=True), f"{out}/data", f"{out}/checkpoint", available_now=True))
     return spark.read.parquet(f"{out}/data").select(
         "partition", "offset", "pos", "uid", "url", "visit_time", "visit_date", "domain")

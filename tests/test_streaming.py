@@ -84,7 +84,7 @@ def test_restart_neither_loses_nor_repeats(spark, sf001, tmp_path, job):
         trained = K.train_from_tables(spark, sf001, str(tmp_path / "model"))
 
     def run():
-        records = landed_topic_stream(spark, str(live), max_files_per_trigger=1)
+        records = landed_topic_stream(spark, str(live), max_files_per_trigger=1, appends=job not in ("profiles", "domains"))
         if job == "profiles":
             q = J.start_changelog_sink(J.user_profiles_stream(records), out, ckpt, available_now=True)
         elif job == "domains":
@@ -147,7 +147,8 @@ def test_stream_predictions_equal_batch_scoring(spark, sf001, tmp_path):
     assert console.exception() is None and console.lastProgress["numInputRows"] > 0
 
 
-def test_repeated_position_in_a_later_batch_is_skipped(spark, tmp_path):
+@pytest.mark.parametrize("appends", [False, True])
+def test_repeated_position_in_a_later_batch_is_skipped(spark, tmp_path, appends):
     import datetime as dt
 
     import pyarrow as pa
@@ -164,7 +165,7 @@ def test_repeated_position_in_a_later_batch_is_skipped(spark, tmp_path):
     folder.mkdir()
     pq.write_table(pa.Table.from_pylist([record(0, "u0", 20), record(1, "u1", 20)], schema), folder / "a.parquet")
     pq.write_table(pa.Table.from_pylist([record(1, "u1", 20), record(2, "u2", 1)], schema), folder / "b.parquet")
-    records = landed_topic_stream(spark, str(folder), "*.parquet", max_files_per_trigger=1)
+    records = landed_topic_stream(spark, str(folder), "*.parquet", max_files_per_trigger=1, appends=appends)
     out = str(tmp_path / "out")
     J.start_stream_visits(records, out, str(tmp_path / "ckpt"), available_now=True).awaitTermination()
     got = sorted((r.offset, r.uid) for r in spark.read.parquet(out).collect())
