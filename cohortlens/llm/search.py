@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 from cohortlens.session import materialized
 from cohortlens.sources.tables import read_table
 
-LISTS = 4
+LISTS = 4  # divides _NONE, so that an own row adds up to exactly that
 #: About this many queries are searched for at once; their vectors are what is broadcast.
 QUERY_BLOCK = 2048
 _CHUNK = 1024  # vectors scored at once
@@ -59,17 +59,36 @@ def _entries(queries: np.ndarray, vectors: np.ndarray) -> list[np.ndarray]:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], ids: np.ndarray, queries: np.ndarray):
-    """Per chunk of vectors: ids, list entries, totals; a query's own row gets no total."""
+    """Per chunk of vectors: ids and list entries; those of a query's own row add up to ``_NONE``."""
     for batch in batches:
         for i in range(0, batch.num_rows, _CHUNK):
             part = batch.slice(i, _CHUNK)
             own = part.column(0).to_numpy()
             entries = _entries(queries, _matrix(part.column(1), queries.shape[1]))
-            total = reduce(np.add, entries)
             at = np.minimum(np.searchsorted(ids, own), len(ids) - 1)
             same = np.flatnonzero(ids[at] == own)
-            total[at[same], same] = _NONE
-            yield own, entries, total
+            for e in entries:
+                e[at[same], same] = _NONE // LISTS
+            yield own, entries
+
+
+def totals_of_best(entries: list[np.ndarray], k: int) -> np.ndarray:
+    """For each query, the totals of the vectors among the ``k`` best of any list; ``_NONE`` fills up the rows."""
+    n = entries[0].shape[1]
+    best = np.sort(np.concatenate([np.argpartition(e, n - min(k, n), axis=1)[:, -k:] for e in entries], axis=1), axis=1)
+    total = reduce(np.add, (np.take_along_axis(e, best, axis=1) for e in entries))
+    total[:, 1:][best[:, 1:] == best[:, :-1]] = _NONE
+    return total
+
+
+def totals_of_sufficient(entries: list[np.ndarray], cutoff: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, vector and total of every pair with an entry of at least its share of the query's cutoff.
+
+    No other pair can reach the cutoff, so its entries are not added up.
+    """
+    share = np.floor_divide(cutoff, LISTS)[:, None]
+    q, v = np.nonzero(reduce(np.logical_or, (e >= share for e in entries)))
+    return q, v, reduce(np.add, (e[q, v] for e in entries))
 
 
 def _search_block(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
@@ -79,12 +98,8 @@ def _search_block(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, k: i
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, queries = shared.value
         best = np.full((len(ids), k), _NONE)
-        for own, entries, total in _chunks(batches, ids, queries):
-            seen = np.zeros(total.shape, bool)
-            n = min(k, len(own))
-            for e in entries:
-                np.put_along_axis(seen, np.argpartition(e, len(own) - n, axis=1)[:, len(own) - n:], True, axis=1)
-            both = np.concatenate([best, np.where(seen, total, _NONE)], axis=1)
+        for _, entries in _chunks(batches, ids, queries):
+            both = np.concatenate([best, totals_of_best(entries, k)], axis=1)
             best = np.partition(both, both.shape[1] - k, axis=1)[:, -k:]
         q, _ = np.nonzero(best > _NONE)
         yield pa.RecordBatch.from_arrays([pa.array(q), pa.array(best[best > _NONE])], names=["q", "score"])
@@ -100,12 +115,11 @@ def _search_block(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, k: i
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (ids, queries), cutoff = shared.value, cutoffs.value
-        share = np.floor_divide(cutoff, LISTS)[:, None]
         q, found, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for own, entries, total in _chunks(batches, ids, queries):
-            sufficient = reduce(np.logical_or, (e >= share for e in entries))
-            at, v = np.nonzero(sufficient & (total >= cutoff[:, None]) & (total > _NONE))
-            q, found, score = np.append(q, at), np.append(found, own[v]), np.append(score, total[at, v])
+        for own, entries in _chunks(batches, ids, queries):
+            at, v, total = totals_of_sufficient(entries, cutoff)
+            kept = (total >= cutoff[at]) & (total > _NONE)
+            q, found, score = np.append(q, at[kept]), np.append(found, own[v[kept]]), np.append(score, total[kept])
             order = np.lexsort((found, -score, q))
             q, found, score = q[order], found[order], score[order]
             keep = np.arange(len(q)) - np.searchsorted(q, q) < k  # ties beyond k go, the larger ids first

@@ -196,6 +196,19 @@ def test_search_matches_all_products(spark):
     assert search.top_k(table.limit(0), F.lit(True)).collect() == []
 
 
+def test_search_adds_up_only_what_can_reach_the_cutoff():
+    r = np.random.default_rng(5)
+    entries = [r.integers(-1000, 1000, (20, 400)) for _ in range(search.LISTS)]
+    whole = sum(entries)
+    best = search.totals_of_best(entries, 10)
+    assert best.shape[1] <= 10 * search.LISTS
+    cutoff = np.sort(best, axis=1)[:, -10]
+    assert (cutoff <= np.sort(whole, axis=1)[:, -10]).all()
+    q, v, total = search.totals_of_sufficient(entries, cutoff)
+    assert (total == whole[q, v]).all() and len(q) < whole.size
+    assert {*zip(*np.nonzero(whole >= cutoff[:, None]), strict=True)} <= {*zip(q, v, strict=True)}
+
+
 def test_language_of_held_out_documents(spark, sf001, odd_docs):
     truth = dict(documents(spark, sf001, "lang"))
     found = languages.document_languages_from_tables(spark, sf001).collect()
