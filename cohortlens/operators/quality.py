@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cohortlens.session import materialized
+
 VALID = "valid"
 REPEATED = "repeated_row"
 
@@ -78,3 +80,19 @@ def quarantine_rows(collapsed: DataFrame, row_cols: Sequence[str],
 def clean_rows(collapsed: DataFrame, row_cols: Sequence[str]) -> DataFrame:
     """Valid rows, one per distinct value."""
     return collapsed.where(F.col("reason") == VALID).select(*row_cols)
+
+
+def write_validated(tagged: DataFrame, row_cols: Sequence[str], reasons: Sequence[str], quarantine_path: str,
+                    clean_path: str, repeats_before_checks: bool = False) -> dict[str, int]:
+    """Write the rejected and the clean rows of :func:`assign_reason` output, and return how many rows had each reason.
+
+    One pass checks, counts and stores the rows; both outputs are copied from
+    there.  The counts equal :func:`reason_counts`; ``reasons`` names the checks.
+    """
+    counts = Observation()
+    own = F.col("rows") - F.col("copies")
+    per_reason = [F.sum(F.when(F.col("reason") == name, own)).alias(name) for name in (VALID, *reasons)]
+    stored = materialized(tagged.observe(counts, *per_reason, F.sum("copies").alias(REPEATED)), "validated")
+    quarantine_rows(stored, row_cols, repeats_before_checks).write.parquet(quarantine_path)
+    clean_rows(stored, row_cols).write.parquet(clean_path)
+    return {name: n for name, n in counts.get.items() if n}

@@ -85,10 +85,14 @@ def latest_ratings_job(spark: SparkSession, args) -> None:
     latest_user_film_ratings(spark, _ratings(spark, args), args.table)
 
 
+def _write_counts(spark: SparkSession, counts: dict[str, int], path: str) -> None:
+    spark.createDataFrame(list(counts.items()), "reason string, n long").coalesce(1).write.json(path)
+
+
 def validate_ratings_job(spark: SparkSession, args) -> None:
     from cohortlens.plans.ratings import write_rating_validation
     report = write_rating_validation(_ratings(spark, args), _films(spark, args), args.quarantine, args.out)
-    report.write.json(args.report)
+    _write_counts(spark, report, args.report)
 
 
 def similar_documents_job(spark: SparkSession, args) -> None:
@@ -113,7 +117,7 @@ def all_neighbors_job(spark: SparkSession, args) -> None:
 def validate_corpus_job(spark: SparkSession, args) -> None:
     from cohortlens.plans.corpus import write_corpus_validation
     report = write_corpus_validation(_corpus(spark, args), args.quarantine, args.out)
-    report.write.json(args.report)
+    _write_counts(spark, report, args.report)
 
 
 def load_json_job(spark: SparkSession, args) -> None:

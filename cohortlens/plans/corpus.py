@@ -184,17 +184,15 @@ def duplicate_documents(normalized: DataFrame) -> DataFrame:
 # --- validation ------------------------------------------------------------
 
 CORPUS_COLUMNS = ["id", "lang", "desc"]
+CORPUS_FAULTS = ("null_desc", "blank_desc", "null_lang")
 
 
 def validate_corpus(corpus: DataFrame) -> DataFrame:
     """Distinct documents with ``rows``, ``reason`` and surplus ``copies``;
     every copy after the first is a repeat, whatever the checks say."""
     collapsed = quality.collapse_copies(corpus, CORPUS_COLUMNS)
-    reason = quality.first_reason([
-        ("null_desc", F.col("desc").isNull()),
-        ("blank_desc", is_blank("desc")),
-        ("null_lang", F.col("lang").isNull()),
-    ])
+    conditions = (F.col("desc").isNull(), is_blank("desc"), F.col("lang").isNull())
+    reason = quality.first_reason(list(zip(CORPUS_FAULTS, conditions, strict=True)))
     return quality.assign_reason(collapsed, reason, repeats_before_checks=True)
 
 
@@ -203,12 +201,10 @@ def corpus_validation(corpus: DataFrame) -> DataFrame:
     return quality.reason_counts(validate_corpus(corpus), repeats_before_checks=True)
 
 
-def write_corpus_validation(corpus: DataFrame, quarantine_path: str, clean_path: str) -> DataFrame:
-    tagged = validate_corpus(corpus).persist()
-    quality.quarantine_rows(tagged, CORPUS_COLUMNS, repeats_before_checks=True) \
-        .write.parquet(quarantine_path)
-    quality.clean_rows(tagged, CORPUS_COLUMNS).write.parquet(clean_path)
-    return quality.reason_counts(tagged, repeats_before_checks=True)
+def write_corpus_validation(corpus: DataFrame, quarantine_path: str, clean_path: str) -> dict[str, int]:
+    """Write quarantined and clean documents; returns the rows per reason, counted while they were checked."""
+    return quality.write_validated(validate_corpus(corpus), CORPUS_COLUMNS, CORPUS_FAULTS, quarantine_path, clean_path,
+                                   repeats_before_checks=True)
 
 
 # --- table-folder wrappers -------------------------------------------------

@@ -189,6 +189,7 @@ def approx_rating_time_quantiles(ratings: DataFrame, accuracy: int = 10_000) ->
 # --- validation ---------------------------------------------------------------
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "unix_epoch_time"]
+RATING_FAULTS = ("null_item", "unknown_item", "null_rating", "bad_rating", "null_time")
 
 
 def validate_ratings(ratings: DataFrame, films: DataFrame) -> DataFrame:
@@ -196,13 +197,9 @@ def validate_ratings(ratings: DataFrame, films: DataFrame) -> DataFrame:
     collapsed = quality.collapse_copies(ratings, RATING_COLUMNS)
     known = films.select("item_id").distinct().withColumn("known", F.lit(True))
     tagged = collapsed.join(known, "item_id", "left")
-    reason = quality.first_reason([
-        ("null_item", F.col("item_id").isNull()),
-        ("unknown_item", F.col("known").isNull()),
-        ("null_rating", F.col("rating").isNull()),
-        ("bad_rating", ~F.col("rating").between(1, 5)),
-        ("null_time", F.col("unix_epoch_time").isNull()),
-    ])
+    conditions = (F.col("item_id").isNull(), F.col("known").isNull(), F.col("rating").isNull(),
+                  ~F.col("rating").between(1, 5), F.col("unix_epoch_time").isNull())
+    reason = quality.first_reason(list(zip(RATING_FAULTS, conditions, strict=True)))
     return quality.assign_reason(tagged, reason)
 
 
@@ -211,13 +208,9 @@ def rating_validation_report(ratings: DataFrame, films: DataFrame) -> DataFrame:
     return quality.reason_counts(validate_ratings(ratings, films))
 
 
-def write_rating_validation(ratings: DataFrame, films: DataFrame, quarantine_path: str,
-                            clean_path: str) -> DataFrame:
-    """Write quarantined and clean ratings; returns the report."""
-    tagged = validate_ratings(ratings, films).persist()
-    quality.quarantine_rows(tagged, RATING_COLUMNS).write.parquet(quarantine_path)
-    quality.clean_rows(tagged, RATING_COLUMNS).write.parquet(clean_path)
-    return quality.reason_counts(tagged)
+def write_rating_validation(ratings: DataFrame, films: DataFrame, quarantine_path: str, clean_path: str) -> dict[str, int]:
+    """Write quarantined and clean ratings; returns the rows per reason, counted while they were checked."""
+    return quality.write_validated(validate_ratings(ratings, films), RATING_COLUMNS, RATING_FAULTS, quarantine_path, clean_path)
 
 
 # --- delimited files and the latest-rating table ----------------------------

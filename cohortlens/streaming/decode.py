@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VISITS_TYPE = "array<struct<url:string,timestamp:bigint>>"
+FAULTS = ("null_value", "bad_json", "no_uid")
 
 
 def drop_repeated_positions(records: DataFrame, delay: str | None = None) -> DataFrame:
@@ -66,7 +67,6 @@ def decoded_visits(records: DataFrame) -> DataFrame:
         "partition", "offset", "uid", "visits", F.col("timestamp").alias("sent_at"))
 
 
-def quarantined_messages(records: DataFrame) -> DataFrame:
-    """``(partition, offset, reason, text)`` for every record that does not decode."""
-    tagged = classify_records(records)
-    return tagged.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "text")
+def quarantined_messages(classified: DataFrame) -> DataFrame:
+    """``(partition, offset, reason, text)`` of the classified records that do not decode."""
+    return classified.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "text")

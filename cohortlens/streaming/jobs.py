@@ -28,11 +28,12 @@ from cohortlens.functions.urls import log_domains_of, with_log_domain
 from cohortlens.plans.classify import predict, train_from_tables
 from cohortlens.plans.models import current_version, load_model
 from cohortlens.session import scratch_path
-from cohortlens.streaming.decode import decoded_visits, quarantined_messages
+from cohortlens.streaming.decode import FAULTS, classify_records, decoded_visits, quarantined_messages
 from cohortlens.streaming.topic import landed_topic_stream
 
 SCORING_INTERVAL = "10 seconds"
 TOPIC_TABLE = "visit_messages"
+DECODING = "decoding"
 
 
 def message_domains(messages: DataFrame) -> DataFrame:
@@ -89,7 +90,18 @@ def start_stream_visits(records: DataFrame, path: str, checkpoint: str, **trigge
 
 
 def start_quarantine(records: DataFrame, path: str, checkpoint: str, **trigger) -> StreamingQuery:
-    return start_file_sink(quarantined_messages(records), path, checkpoint, **trigger)
+    """Set aside what can't be decoded; :func:`decoding_counts` tells how many messages each batch lost and why."""
+    counted = classify_records(records).observe(DECODING, *(
+        F.count_if(F.coalesce("reason", F.lit("decoded")) == name).alias(name) for name in ("decoded", *FAULTS)))
+    return start_file_sink(quarantined_messages(counted), path, checkpoint, **trigger)
+
+
+def decoding_counts(query: StreamingQuery) -> dict[int, dict[str, int]]:
+    """For each recent batch of :func:`start_quarantine`, the messages that were decoded or had each fault.
+
+    They are counted in the pass that writes the quarantine.
+    """
+    return {p.batchId: p.observedMetrics[DECODING].asDict() for p in query.recentProgress if DECODING in p.observedMetrics}
 
 
 def segment_predictions_stream(records: DataFrame, model: PipelineModel) -> DataFrame:

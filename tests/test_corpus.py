@@ -121,8 +121,9 @@ def test_dense_export_matches_sparse_weights(spark, sf001):
     assert nonzero <= len(counts)
 
 
-def test_validation_counts_sum_to_rows(spark):
+def test_validation_counts_sum_to_rows(spark, tmp_path):
     docs = _corpus(spark, [(1, "en", "a"), (1, "en", "a"), (2, "en", None), (2, "en", None), (3, "en", " \n"),
                            (4, None, "b"), (5, "EN", "c")])
-    assert dict(C.corpus_validation(docs).collect()) == {
-        "valid": 2, "repeated_row": 2, "null_desc": 1, "blank_desc": 1, "null_lang": 1}
+    report = {"valid": 2, "repeated_row": 2, "null_desc": 1, "blank_desc": 1, "null_lang": 1}
+    assert dict(C.corpus_validation(docs).collect()) == report
+    assert C.write_corpus_validation(docs, f"{tmp_path}/bad", f"{tmp_path}/good") == report

@@ -73,13 +73,16 @@ def test_latest_ratings_merge_is_idempotent_and_order_free(spark, tmp_path):
     assert {tuple(r) for r in again.collect()} == want
 
 
-def test_validation_counts_sum_to_rows(spark):
+def test_validation_counts_sum_to_rows(spark, tmp_path):
     rows = [(1, 7, 3, 100), (1, 7, 3, 100), (1, 7, 3, 100), (1, None, 3, 1), (1, 9, 3, 1),
             (1, 7, None, 1), (1, 7, 0, 1), (1, 7, 2, None), (1, 7, 2, None)]
     ratings, films = _frames(spark, rows)
     report = dict(R.rating_validation_report(ratings, films).collect())
     assert report == {"valid": 1, "repeated_row": 2, "null_item": 1, "unknown_item": 1,
                       "null_rating": 1, "bad_rating": 1, "null_time": 2}
+    assert R.write_rating_validation(ratings, films, f"{tmp_path}/bad", f"{tmp_path}/good") == report
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/good").collect()] == [(1, 7, 3, 100)]
+    assert spark.read.parquet(f"{tmp_path}/bad").agg(F.sum("copies")).first()[0] == 8
 
 
 def test_approximate_distinct_raters_within_bound(spark, sf001):

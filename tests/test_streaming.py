@@ -9,7 +9,7 @@ from cohortlens.plans import reference_sql
 from cohortlens.plans.models import load_model
 from cohortlens.sources.schemas import TOPIC_RECORD_SCHEMA
 from cohortlens.streaming import jobs as J
-from cohortlens.streaming.decode import classify_records, decoded_visits, drop_repeated_positions
+from cohortlens.streaming.decode import FAULTS, classify_records, decoded_visits, drop_repeated_positions
 from cohortlens.streaming.topic import landed_topic_stream
 from tests.oracle import assert_same_rows, duck_connection, spark_rows
 
@@ -170,3 +170,18 @@ def test_repeated_position_in_a_later_batch_is_skipped(spark, tmp_path, appends)
     J.start_stream_visits(records, out, str(tmp_path / "ckpt"), available_now=True).awaitTermination()
     got = sorted((r.offset, r.uid) for r in spark.read.parquet(out).collect())
     assert got == [(0, "u0"), (1, "u1"), (2, "u2")]
+
+
+def test_each_batch_counts_what_it_sets_aside(spark, sf0001, tmp_path):
+    landed = tmp_path / "landed"
+    landed.mkdir()
+    _split_topic(sf0001, str(landed), 2)
+    records = landed_topic_stream(spark, str(landed), max_files_per_trigger=1, appends=True)
+    query = J.start_quarantine(records, str(tmp_path / "out"), str(tmp_path / "ckpt"), available_now=True)
+    query.awaitTermination()
+    batches = J.decoding_counts(query)
+    assert len(batches) == 2
+    total = {name: sum(b[name] for b in batches.values()) for name in ("decoded", *FAULTS)}
+    once = classify_records(drop_repeated_positions(spark.read.parquet(str(landed))))
+    want = dict(once.groupBy(F.coalesce("reason", F.lit("decoded"))).count().collect())
+    assert {name: n for name, n in total.items() if n} == want
