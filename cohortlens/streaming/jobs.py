@@ -28,6 +28,7 @@ from cohortlens.functions.urls import log_domains_of, with_log_domain
 from cohortlens.plans.classify import predict, train_from_tables
 from cohortlens.plans.models import current_version, load_model
 from cohortlens.session import scratch_path
+from cohortlens.sources.tables import table_path
 from cohortlens.streaming.decode import FAULTS, classify_records, decoded_visits, quarantined_messages
 from cohortlens.streaming.topic import landed_topic_stream
 
@@ -204,7 +205,10 @@ def start_visit_events(records: DataFrame, path: str, checkpoint: str, **trigger
 # --- final results from the landed topic table -------------------------------
 
 def topic_records(spark: SparkSession, tables_dir: str, appends: bool = False) -> DataFrame:
-    return landed_topic_stream(spark, tables_dir, f"{TOPIC_TABLE}.parquet", appends=appends)
+    """The topic table as a stream, be it one Parquet file or a folder of them."""
+    # Spark takes a stream's plain path for a folder; a pattern may also match a single file.
+    pattern = table_path(tables_dir, f"{{{TOPIC_TABLE}}}")
+    return landed_topic_stream(spark, pattern, appends=appends)
 
 
 def wait_for_end(query: StreamingQuery) -> None:

@@ -32,6 +32,19 @@ def test_matches_sql_on_odd_rows(spark, odd, name, fn):
     assert_same_rows(fn(spark, odd), duck_connection(odd), reference_sql(name))
 
 
+SPLIT_CASES = [
+    ("stream_domain_counts", J.stream_domain_counts_from_tables),
+]
+
+
+@pytest.mark.parametrize("name,fn", SPLIT_CASES, ids=[c[0] for c in SPLIT_CASES])
+def test_topic_table_may_be_a_folder_of_files(spark, sf001, tmp_path, name, fn):
+    folder = tmp_path / "visit_messages.parquet"
+    folder.mkdir()
+    _split_topic(sf001, str(folder), 3)
+    assert_same_rows(fn(spark, str(tmp_path)), duck_connection(sf001), reference_sql(name))
+
+
 def test_decoding_cases(spark):
     # Made-up topic records covering each way a message can fail to decode.
     values = [b'{"uid":"a","visits":[{"url":"http://a.org/","timestamp":5}]}', None, b"ping", b"", b"null",
