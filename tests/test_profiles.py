@@ -7,6 +7,7 @@ from cohortlens.plans.classify import train_segment_classifier
 from cohortlens.plans.models import load_model
 from cohortlens.sources.schemas import TOPIC_RECORD_SCHEMA
 from cohortlens.streaming.profiles import profile_predictions, start_profile_predictions
+from cohortlens.streaming.jobs import start_changelog_sink, topic_records, wait_for_end
 from cohortlens.streaming.topic import landed_topic_stream
 
 START = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -46,3 +47,11 @@ def test_batches_and_restarts_change_nothing_and_idle_users_are_forgotten(spark,
         assert {("ann", 3, "M"), ("ann", 1, "F"), ("bob", 1, "M"), ("bob", 1, "F")} <= got
     assert results[0].exceptAll(results[1]).isEmpty()
     assert kept[-1] == 3
+
+
+def test_records_of_a_topic_table_in_several_files(spark, sf001, tmp_path):
+    records = spark.read.parquet(f"{sf001}/visit_messages.parquet")
+    records.repartition(3).write.parquet(f"{tmp_path}/visit_messages.parquet")
+    wait_for_end(start_changelog_sink(topic_records(spark, str(tmp_path)), f"{tmp_path}/out", f"{tmp_path}/checkpoint",
+                                      available_now=True))
+    assert spark.read.parquet(f"{tmp_path}/out").count() == records.select("topic", "partition", "offset").distinct().count()
